@@ -28,6 +28,12 @@ BLOCK_ARCHIVE_COLUMNS = [
 LATEST_CAPTURE = [F.col("fetched_at").desc_nulls_last(), F.col("confirmations").desc_nulls_last()]
 
 
+def _content_hash(df: DataFrame, columns) -> Column:
+    """Last sort key among captures tied on time and confirmations: a hash of
+    the document, so reruns pick the same capture whatever the input order."""
+    return F.xxhash64(*[F.col(c) for c in columns]).desc()
+
+
 def _failed_text_reason(raw_text: Column) -> Column:
     t = F.trim(raw_text)
     return (F.when(t == "", "empty")
@@ -83,12 +89,14 @@ def ingest_transactions(raw: DataFrame, columns=TX_ARCHIVE_COLUMNS) -> DataFrame
     read from storage.
     """
     keep = list(dict.fromkeys(list(columns) + ["txid", "fetched_at", "confirmations"]))
-    latest = latest_per_key(drop_failed_transactions(raw).select(*keep), ["txid"], LATEST_CAPTURE)
+    valid = drop_failed_transactions(raw).select(*keep)
+    latest = latest_per_key(valid, ["txid"], LATEST_CAPTURE + [_content_hash(valid, keep)])
     return latest.select(*columns)
 
 
 def ingest_blocks(raw: DataFrame, columns=BLOCK_ARCHIVE_COLUMNS) -> DataFrame:
     """One row per block hash: its latest valid capture."""
     keep = list(dict.fromkeys(list(columns) + ["hash", "fetched_at", "confirmations"]))
-    latest = latest_per_key(drop_null_blocks(raw).select(*keep), ["hash"], LATEST_CAPTURE)
+    valid = drop_null_blocks(raw).select(*keep)
+    latest = latest_per_key(valid, ["hash"], LATEST_CAPTURE + [_content_hash(valid, keep)])
     return latest.select(*columns)
