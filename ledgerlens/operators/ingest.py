@@ -25,7 +25,8 @@ BLOCK_ARCHIVE_COLUMNS = [
 
 # Most recent capture first; among captures of the same moment, the one with
 # more confirmations.
-LATEST_CAPTURE = [F.col("fetched_at").desc_nulls_last(), F.col("confirmations").desc_nulls_last()]
+def latest_capture() -> list[Column]:
+    return [F.col("fetched_at").desc_nulls_last(), F.col("confirmations").desc_nulls_last()]
 
 
 def _content_hash(df: DataFrame, columns) -> Column:
@@ -90,7 +91,7 @@ def ingest_transactions(raw: DataFrame, columns=TX_ARCHIVE_COLUMNS) -> DataFrame
     """
     keep = list(dict.fromkeys(list(columns) + ["txid", "fetched_at", "confirmations"]))
     valid = drop_failed_transactions(raw).select(*keep)
-    latest = latest_per_key(valid, ["txid"], LATEST_CAPTURE + [_content_hash(valid, keep)])
+    latest = latest_per_key(valid, ["txid"], latest_capture() + [_content_hash(valid, keep)])
     return latest.select(*columns)
 
 
@@ -98,5 +99,5 @@ def ingest_blocks(raw: DataFrame, columns=BLOCK_ARCHIVE_COLUMNS) -> DataFrame:
     """One row per block hash: its latest valid capture."""
     keep = list(dict.fromkeys(list(columns) + ["hash", "fetched_at", "confirmations"]))
     valid = drop_null_blocks(raw).select(*keep)
-    latest = latest_per_key(valid, ["hash"], LATEST_CAPTURE + [_content_hash(valid, keep)])
+    latest = latest_per_key(valid, ["hash"], latest_capture() + [_content_hash(valid, keep)])
     return latest.select(*columns)

@@ -14,22 +14,28 @@ The process (the variant run by GraphX's ``runUntilConvergence``):
 
 Only the vertices that received messages in a round carry a delta, so each
 round joins the (shrinking) active set to the edge table instead of the whole
-vertex state.  Parallel edges are collapsed once into ``(src, dst, weight)``
-and the edge table is hash-partitioned by ``(src, salt)`` and kept, so rounds
-reuse its partitioning; the salt spreads the edges of a sender with a huge
-out-degree over several tasks.  Each round's deltas are checkpointed into
-``spark.checkpoint.dir`` to keep lineage short, and the ranks are the sum of
-all deltas per vertex at the end.
+vertex state.  Parallel edges are collapsed once into ``(src, dst, weight)``;
+the edge table is hash-partitioned by ``(src, salt)`` and checkpointed, so
+every round reuses its partitioning.  Senders with a very large out-degree
+(such as the 'n/a' hub) have their edges spread over ``salt`` sub-keys, and
+only their deltas are replicated to match.  Each round's deltas are
+checkpointed into ``spark.checkpoint.dir``: lineage stays one round deep and
+a lost executor costs one round.  The ranks are the sum of all deltas per
+vertex at the end.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import logging
+
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.session import checkpoint_dir
 
 
+log = logging.getLogger(__name__)
+
+
 class PageRankNotConverged(RuntimeError):
     """Raised when the loop hits its round limit with messages still flowing."""
 
@@ -49,33 +55,41 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = vertices.select("id")
 
-    w_edges = weighted_edges(edges).withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salt)))
-    w_edges = w_edges.repartition(n_parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    w = weighted_edges(edges).checkpoint(eager=True)
+    n_pairs = w.count()
+    # Senders holding more than a quarter of a partition's share of the edge
+    # pairs: at most 4 * n_parts of them, so the table is small by
+    # construction and safe to broadcast.
+    per_src = w.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    hot = per_src.filter(F.col("n") > F.lit(max(1, n_pairs // (4 * n_parts)))).select(
+        "src", F.lit(True).alias("hot")).checkpoint(eager=True)
     salts = F.array(*[F.lit(i) for i in range(salt)])
+    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salt))).otherwise(F.lit(0))
+    w_edges = (w.join(F.broadcast(hot), "src", "left").withColumn("salt", spread).drop("hot")
+               .repartition(n_parts, "src", "salt").checkpoint(eager=True))
 
-    delta = ids.select(F.col("id"), F.lit(reset).alias("delta")).checkpoint(eager=True)
+    delta = vertices.select("id", F.lit(reset).alias("delta")).checkpoint(eager=True)
     history = [delta]
-    try:
-        for _ in range(max_rounds):
-            active = delta.filter(F.col("delta") > F.lit(tol))
-            fanned = active.select(F.col("id").alias("src"), "delta", F.explode(salts).alias("salt"))
-            msgs = fanned.join(w_edges, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
-                (F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("weight"))).alias("delta"))
-            delta = msgs.checkpoint(eager=True)
-            if delta.isEmpty():
-                break
-            history.append(delta)
-        else:
-            raise PageRankNotConverged(f"PageRank still sending messages after {max_rounds} rounds")
-    finally:
-        w_edges.unpersist()
+    for round_no in range(1, max_rounds + 1):
+        active = delta.filter(F.col("delta") > F.lit(tol)).withColumnRenamed("id", "src")
+        tagged = active.join(F.broadcast(hot), "src", "left")
+        fanned = tagged.select("src", "delta", F.explode(
+            F.when(F.col("hot"), salts).otherwise(F.array(F.lit(0)))).alias("salt"))
+        msgs = fanned.join(w_edges, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("weight"))).alias("delta"))
+        delta = msgs.checkpoint(eager=True)
+        if delta.isEmpty():
+            log.info("PageRank converged after %d rounds", round_no)
+            break
+        history.append(delta)
+    else:
+        raise PageRankNotConverged(f"PageRank still sending messages after {max_rounds} rounds")
 
     deltas = history[0]
     for d in history[1:]:
         deltas = deltas.unionByName(d)
-    ranks = deltas.groupBy("id").agg(F.sum("delta").alias("rank"))
+    ranks = deltas.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint(eager=True)
     total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
     if not total["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))

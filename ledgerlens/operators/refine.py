@@ -72,12 +72,13 @@ def shard_records(shards: DataFrame) -> DataFrame:
 
 # The greatest shard name wins, then the greatest line, then the later record
 # within the line.
-SHARD_PRECEDENCE = [F.col("shard").desc(), F.col("line").desc(), F.col("pos").desc()]
+def shard_precedence() -> list[Column]:
+    return [F.col("shard").desc(), F.col("line").desc(), F.col("pos").desc()]
 
 
 def merge_refined_shards(shards: DataFrame) -> DataFrame:
     """Upsert shard records by txid: one row per txid, the latest record winning."""
-    latest = latest_per_key(shard_records(shards), ["txid"], SHARD_PRECEDENCE)
+    latest = latest_per_key(shard_records(shards), ["txid"], shard_precedence())
     return latest.select("txid", "time", "vin", "vout", "shard")
 
 
@@ -107,5 +108,5 @@ def refined_ledger(raw_refined: DataFrame, shards: DataFrame) -> DataFrame:
     sh = shard_records(shards).select(
         *REFINED_COLUMNS, F.lit("shard").alias("source"), F.lit(0).alias("prio"),
         "shard", "line", "pos")
-    order = [F.col("prio").desc()] + SHARD_PRECEDENCE
+    order = [F.col("prio").desc()] + shard_precedence()
     return latest_per_key(raw.unionByName(sh), ["txid"], order).select(*REFINED_COLUMNS, "source")

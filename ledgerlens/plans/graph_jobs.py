@@ -71,13 +71,8 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every address (reset 0.15, tolerance 0.01), with its
     vertex name and turnover.  Runs the rounds eagerly; the result is read
     from checkpointed round outputs."""
-    edges = inputs.edges(spark, root).persist()
-    try:
-        vertices = graph.graph_vertices(edges)
-        ranks = pr.pagerank(vertices, edges)
-        return ranks.checkpoint(eager=True)
-    finally:
-        edges.unpersist()
+    edges = inputs.edges(spark, root).checkpoint(eager=True)
+    return pr.pagerank(graph.graph_vertices(edges), edges).checkpoint(eager=True)
 
 
 def top_pagerank_of(ranks: DataFrame, k: int = 10) -> DataFrame:
@@ -107,48 +102,45 @@ def graph_report(spark: SparkSession, root: str, show: bool = False) -> DataFram
     """The whole graph job: ten-row lists of edges, degrees, PageRank scores
     and edge weights, stacked as ``(section, rank, item, metric)`` rows.  With
     ``show`` each list is also printed."""
-    edges = inputs.edges(spark, root).persist()
-    try:
-        vertices = graph.graph_vertices(edges)
-        ranks = pr.pagerank(vertices, edges).checkpoint(eager=True)
-        sections = {
-            "top_edges": graph.top_edges(edges).select(
-                "rank", F.concat_ws(" -> ", "src", "dst").alias("item"),
-                F.col("value").cast("string").alias("metric")),
-            "top_in_degree": graph.top_in_degree(edges).select(
-                "rank", F.col("id").alias("item"), F.col("in_degree").cast("string").alias("metric")),
-            "in_degree_distribution": graph.in_degree_distribution(edges).select(
-                "rank", F.col("in_degree").cast("string").alias("item"),
-                F.col("n_vertices").cast("string").alias("metric")),
-            "top_out_degree": graph.top_out_degree(edges).select(
-                "rank", F.col("id").alias("item"), F.col("out_degree").cast("string").alias("metric")),
-            "out_degree_distribution": graph.out_degree_distribution(edges).select(
-                "rank", F.col("out_degree").cast("string").alias("item"),
-                F.col("n_vertices").cast("string").alias("metric")),
-            "top_pagerank": top_pagerank_of(ranks).select(
-                "rank", F.col("id").alias("item"), F.col("pagerank").cast("string").alias("metric")),
-            "pagerank_distribution": pagerank_distribution_of(ranks).select(
-                "rank", F.col("pagerank").cast("string").alias("item"),
-                F.col("n_vertices").cast("string").alias("metric")),
-            "top_edge_weights": graph.top_edge_weights(edges).select(
-                "rank", F.concat_ws(" -> ", "src", "dst").alias("item"),
-                F.col("weight").cast("string").alias("metric")),
-            "edge_weight_distribution": graph.edge_weight_distribution(edges).select(
-                "rank", F.col("weight").cast("string").alias("item"),
-                F.col("n_edges").cast("string").alias("metric")),
-        }
-        parts = [df.select(F.lit(name).alias("section"), "rank", "item", "metric")
-                 for name, df in sections.items()]
-        report = parts[0]
-        for p in parts[1:]:
-            report = report.unionByName(p)
-        report = report.checkpoint(eager=True)
-        if show:
-            edges.show(10, truncate=False)
-            vertices.show(10, truncate=False)
-            for name in sections:
-                print(name)
-                report.filter(F.col("section") == name).orderBy("rank").show(10, truncate=False)
-        return report
-    finally:
-        edges.unpersist()
+    edges = inputs.edges(spark, root).checkpoint(eager=True)
+    vertices = graph.graph_vertices(edges)
+    ranks = pr.pagerank(vertices, edges).checkpoint(eager=True)
+    sections = {
+        "top_edges": graph.top_edges(edges).select(
+            "rank", F.concat_ws(" -> ", "src", "dst").alias("item"),
+            F.col("value").cast("string").alias("metric")),
+        "top_in_degree": graph.top_in_degree(edges).select(
+            "rank", F.col("id").alias("item"), F.col("in_degree").cast("string").alias("metric")),
+        "in_degree_distribution": graph.in_degree_distribution(edges).select(
+            "rank", F.col("in_degree").cast("string").alias("item"),
+            F.col("n_vertices").cast("string").alias("metric")),
+        "top_out_degree": graph.top_out_degree(edges).select(
+            "rank", F.col("id").alias("item"), F.col("out_degree").cast("string").alias("metric")),
+        "out_degree_distribution": graph.out_degree_distribution(edges).select(
+            "rank", F.col("out_degree").cast("string").alias("item"),
+            F.col("n_vertices").cast("string").alias("metric")),
+        "top_pagerank": top_pagerank_of(ranks).select(
+            "rank", F.col("id").alias("item"), F.col("pagerank").cast("string").alias("metric")),
+        "pagerank_distribution": pagerank_distribution_of(ranks).select(
+            "rank", F.col("pagerank").cast("string").alias("item"),
+            F.col("n_vertices").cast("string").alias("metric")),
+        "top_edge_weights": graph.top_edge_weights(edges).select(
+            "rank", F.concat_ws(" -> ", "src", "dst").alias("item"),
+            F.col("weight").cast("string").alias("metric")),
+        "edge_weight_distribution": graph.edge_weight_distribution(edges).select(
+            "rank", F.col("weight").cast("string").alias("item"),
+            F.col("n_edges").cast("string").alias("metric")),
+    }
+    parts = [df.select(F.lit(name).alias("section"), "rank", "item", "metric")
+             for name, df in sections.items()]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    report = report.checkpoint(eager=True)
+    if show:
+        edges.show(10, truncate=False)
+        vertices.show(10, truncate=False)
+        for name in sections:
+            print(name)
+            report.filter(F.col("section") == name).orderBy("rank").show(10, truncate=False)
+    return report
