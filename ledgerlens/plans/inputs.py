@@ -34,14 +34,22 @@ def tx_archive(spark: SparkSession, root: str, columns=ingest.TX_ARCHIVE_COLUMNS
     return ingest.ingest_transactions(transactions(spark, root), columns=columns)
 
 
-def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The refined ledger: raw documents first, merged legacy shards for the rest."""
-    return refine.refined_ledger(refine.refine_transactions(transactions(spark, root)),
-                                 refined_shards(spark, root))
+def ledger(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The refined ledger: raw documents first, merged legacy shards for the rest.
+
+    With ``materialize`` the ledger is checkpointed into ``spark.checkpoint.dir``
+    (one job) so that plans using it several times — sender resolution reads
+    it for inputs, parent outputs and paired outputs — scan stored rows
+    instead of repeating the archive scan, the shard parsing and both
+    de-duplication shuffles.  The checkpoint keeps the ledger's hash
+    partitioning by txid, so joins on txid downstream skip a shuffle.
+    """
+    led = refine.ledger_from_archive(transactions(spark, root), refined_shards(spark, root))
+    return led.checkpoint(eager=True) if materialize else led
 
 
 def transfers(spark: SparkSession, root: str) -> DataFrame:
-    return flows.transfers(ledger(spark, root))
+    return flows.transfers(ledger(spark, root, materialize=True))
 
 
 def receipts(spark: SparkSession, root: str) -> DataFrame:

@@ -80,7 +80,7 @@ def refined_ledger(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def transaction_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Each ledger input with its outpoint and the address that funded it."""
-    return flows.transaction_inputs(inputs.ledger(spark, root))
+    return flows.transaction_inputs(inputs.ledger(spark, root, materialize=True))
 
 
 def build_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -138,12 +138,12 @@ def unresolved_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_parents(spark: SparkSession, root: str) -> DataFrame:
     """Parents to download again: txids inputs spend that the ledger lacks."""
-    led = inputs.ledger(spark, root)
+    led = inputs.ledger(spark, root, materialize=True)
     return audit.missing_parents(flows.explode_inputs(led), led)
 
 
 def unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
-    led = inputs.ledger(spark, root)
+    led = inputs.ledger(spark, root, materialize=True)
     return audit.unspent_outputs(flows.explode_outputs(led), flows.explode_inputs(led))
 
 
@@ -152,7 +152,7 @@ def conflicting_spends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
-    led = inputs.ledger(spark, root)
+    led = inputs.ledger(spark, root, materialize=True)
     outs = flows.explode_outputs(led)
     resolved = flows.resolve_inputs(flows.explode_inputs(led), outs)
     return stats.address_activity(outs, resolved)

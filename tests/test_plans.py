@@ -25,8 +25,8 @@ def test_no_python_or_cartesian(spark, data_dir, name):
         assert node not in plan, f"{name}: {node}"
 
 
-def test_transfers_read_only_needed_fields(spark, data_dir):
-    df = inputs.transfers(spark, f"{data_dir}/sf0.001")
+def test_ledger_reads_only_needed_fields(spark, data_dir):
+    df = inputs.ledger(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.split("\n") if "FileScan parquet" in line and "transactions" in line]
     assert scans
@@ -51,3 +51,8 @@ def test_block_intervals_gathers_only_days(spark, data_dir):
     assert plan.count("SinglePartition") == 1
     tail = plan.split("SinglePartition")[1]
     assert "Aggregate(key=[day" in tail or "Aggregate(keys=[day" in tail
+
+
+def test_ledger_is_one_shuffle(spark, data_dir):
+    plan = plan_of(inputs.ledger(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning(txid") == 1
