@@ -23,8 +23,14 @@ def missing_parents(inputs: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def unspent_outputs(receipts: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Outputs that no input names as its outpoint."""
-    spent = inputs.select(F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"))
+    """Outputs that no input names as its outpoint.
+
+    Inputs with a negative index (every coinbase input names ('n/a', -1)) can
+    match no output, so they are dropped before the anti-join instead of
+    piling into one partition.
+    """
+    spent = inputs.filter(F.col("prev_index") >= 0).select(
+        F.col("prev_txid").alias("txid"), F.col("prev_index").alias("output_index"))
     return receipts.join(spent, ["txid", "output_index"], "left_anti").select(
         "txid", "output_index", "address", "value", "time")
 

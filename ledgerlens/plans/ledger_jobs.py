@@ -60,11 +60,20 @@ def merge_refined_shards(spark: SparkSession, root: str, out: str | None = None)
     shards = inputs.refined_shards(spark, root)
     merged = refine.merge_refined_shards(shards)
     if out:
+        _check_outside(out, root)
         write_table(merged, f"{out}/merged", "txid")
         refine.shard_report(shards).write.mode("overwrite").parquet(f"{out}/shard_report")
     return merged
 
 
+def _check_outside(out: str, root: str) -> None:
+    """Refuse an output folder inside the input folder, so a merge never
+    writes over the shards it reads."""
+    o, r = out.rstrip("/") + "/", root.rstrip("/") + "/"
+    if o.startswith(r):
+        raise ValueError(f"output folder {out} lies inside the input folder {root}")
+
+
 def transaction_count_by_shard(spark: SparkSession, root: str) -> DataFrame:
     """Distinct transactions and invalid lines per legacy shard file."""
     return refine.shard_report(inputs.refined_shards(spark, root))
