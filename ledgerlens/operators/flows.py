@@ -40,7 +40,7 @@ def is_coinbase(prev_txid: Column, prev_index: Column) -> Column:
     return (prev_txid == F.lit(NA)) & (prev_index == F.lit(-1))
 
 
-def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+def resolve_senders(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Attach to each input its sender and how it was resolved.
 
     A left equi-join on the outpoint.  Coinbase inputs all share the outpoint
@@ -65,7 +65,7 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
 def transaction_inputs(ledger: DataFrame) -> DataFrame:
     """Every ledger input with its outpoint, sender and resolution status."""
-    return resolve_inputs(explode_inputs(ledger), explode_outputs(ledger)).drop("time")
+    return resolve_senders(explode_inputs(ledger), explode_outputs(ledger)).drop("time")
 
 
 TRANSFER_COLUMNS = ["txid", "input_index", "output_index", "src", "dst", "value", "time", "src_status"]
@@ -86,7 +86,7 @@ def pair_transfers(resolved: DataFrame, outputs: DataFrame) -> DataFrame:
 def transfers(ledger: DataFrame) -> DataFrame:
     """Sender, receiver, value and time for every input-output pair of the ledger."""
     outputs = explode_outputs(ledger)
-    return pair_transfers(resolve_inputs(explode_inputs(ledger), outputs), outputs)
+    return pair_transfers(resolve_senders(explode_inputs(ledger), outputs), outputs)
 
 
 def receipts(ledger: DataFrame) -> DataFrame:

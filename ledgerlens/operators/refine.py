@@ -149,3 +149,10 @@ def ledger_from_archive(raw: DataFrame, shards: DataFrame) -> DataFrame:
     kept = ranked.filter(raw_wins | shard_wins)
     return kept.select(*REFINED_COLUMNS,
                        F.when(F.col("prio") == 1, "raw").otherwise("shard").alias("source"))
+
+
+def transaction_count(refined: DataFrame, by: str | None = None) -> DataFrame:
+    """Distinct txids overall (one row) or per value of column ``by``."""
+    if by is None:
+        return refined.agg(F.count_distinct("txid").alias("n_transactions"))
+    return refined.groupBy(by).agg(F.count_distinct("txid").alias("n_transactions"))

@@ -163,7 +163,7 @@ def conflicting_spends(spark: SparkSession, root: str) -> DataFrame:
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
     led = inputs.ledger(spark, root, materialize=True)
     outs = flows.explode_outputs(led)
-    resolved = flows.resolve_inputs(flows.explode_inputs(led), outs)
+    resolved = flows.resolve_senders(flows.explode_inputs(led), outs)
     return stats.address_activity(outs, resolved)
 
 

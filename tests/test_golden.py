@@ -97,3 +97,10 @@ def test_pagerank_known_graph(spark):
     for k, v in PAGERANK_EXPECTED.items():
         assert scores[k] == pytest.approx(v, abs=1e-9)
     assert sum(scores.values()) == pytest.approx(5.0)
+
+
+def test_transaction_count(spark, ledger):
+    assert refine.transaction_count(ledger).first()["n_transactions"] == 5
+    by_source = {r["source"]: r["n_transactions"]
+                 for r in refine.transaction_count(ledger, by="source").collect()}
+    assert by_source == {"raw": 5}
