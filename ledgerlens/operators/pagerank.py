@@ -15,8 +15,8 @@ The process (the variant run by GraphX's ``runUntilConvergence``):
 Only the vertices that received messages in a round carry a delta, so each
 round joins the (shrinking) active set to the edge table instead of the whole
 vertex state.  Parallel edges are collapsed once into ``(src, dst, weight)``;
-the edge table is hash-partitioned by ``(src, salt)`` and checkpointed, so
-every round reuses its partitioning.  Senders with a very large out-degree
+the edge table is written bucketed by ``(src, salt)``, so every round
+shuffles only the active deltas and reads the edges where they lie.  Senders with a very large out-degree
 (such as the 'n/a' hub) have their edges spread over ``salt`` sub-keys, and
 only their deltas are replicated to match.  Each round's deltas are
 checkpointed into ``spark.checkpoint.dir``: lineage stays one round deep and
@@ -27,10 +27,11 @@ vertex at the end.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, stage, work_dir
 
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    w = weighted_edges(edges).checkpoint(eager=True)
+    w = stage(weighted_edges(edges), "pagerank_weights")
     n_pairs = w.count()
     # Senders holding more than a quarter of a partition's share of the edge
     # pairs: at most 4 * n_parts of them, so the table is small by
@@ -64,18 +65,36 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     per_src = w.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     hot = per_src.filter(F.col("n") > F.lit(max(1, n_pairs // (4 * n_parts)))).select(
         "src", F.lit(True).alias("hot")).checkpoint(eager=True)
-    salts = F.array(*[F.lit(i) for i in range(salt)])
-    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salt))).otherwise(F.lit(0))
-    w_edges = (w.join(F.broadcast(hot), "src", "left").withColumn("salt", spread).drop("hot")
-               .repartition(n_parts, "src", "salt").checkpoint(eager=True))
+    salts = F.array(*[F.lit(i).cast("long") for i in range(salt)])
+    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salt))).otherwise(F.lit(0)).cast("long")
+    # The edge table is written bucketed by (src, salt): bucketed scans report
+    # their partitioning, so every round shuffles only the active deltas and
+    # joins them to the edges where they lie.
+    table = f"ledgerlens_pagerank_edges_{uuid.uuid4().hex}"
+    (w.join(F.broadcast(hot), "src", "left").withColumn("salt", spread).drop("hot")
+     .write.bucketBy(n_parts, "src", "salt").sortBy("src", "salt")
+     .option("path", work_dir(spark, "pagerank_edges")).saveAsTable(table))
+    try:
+        ranks = _rounds(spark.table(table), vertices, hot, salts, reset, tol, max_rounds)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
+    if not total["n"]:
+        return ranks.select("id", F.col("rank").alias("pagerank"))
+    scale = float(total["n"]) / float(total["s"])
+    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+
 
+def _rounds(w_edges: DataFrame, vertices: DataFrame, hot: DataFrame, salts, reset: float,
+            tol: float, max_rounds: int) -> DataFrame:
+    """Run the rounds; ``(id, rank)`` before scaling."""
     delta = vertices.select("id", F.lit(reset).alias("delta")).checkpoint(eager=True)
     history = [delta]
     for round_no in range(1, max_rounds + 1):
         active = delta.filter(F.col("delta") > F.lit(tol)).withColumnRenamed("id", "src")
         tagged = active.join(F.broadcast(hot), "src", "left")
         fanned = tagged.select("src", "delta", F.explode(
-            F.when(F.col("hot"), salts).otherwise(F.array(F.lit(0)))).alias("salt"))
+            F.when(F.col("hot"), salts).otherwise(F.array(F.lit(0).cast("long")))).alias("salt"))
         msgs = fanned.join(w_edges, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
             (F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("weight"))).alias("delta"))
         delta = msgs.checkpoint(eager=True)
@@ -89,12 +108,7 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     deltas = history[0]
     for d in history[1:]:
         deltas = deltas.unionByName(d)
-    ranks = deltas.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint(eager=True)
-    total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
-    if not total["n"]:
-        return ranks.select("id", F.col("rank").alias("pagerank"))
-    scale = float(total["n"]) / float(total["s"])
-    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+    return deltas.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint(eager=True)
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.01,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, stage
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "rank") -> DataFrame:
@@ -32,7 +32,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """Every row of ``df`` numbered 1.. in ``order`` (a total order is expected).
 
     The rows are range-partitioned on the sort key and sorted within each
-    partition, then checkpointed so that partition contents are fixed.  Each
+    partition, then staged as Parquet so that partition contents are fixed.  Each
     row's rank is its position inside its partition plus the number of rows in
     all earlier partitions; the per-partition counts form a table with one row
     per partition, which is the only thing broadcast.
@@ -43,7 +43,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                     .withColumn("_part", F.spark_partition_id())
                     .withColumn("_pos", F.monotonically_increasing_id()))
-    fixed = sorted_parts.checkpoint(eager=True)
+    fixed = stage(sorted_parts, "ranking")
     counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     offsets = counts.select(
         "_part", "_first",

@@ -8,7 +8,7 @@ without an address ``(['n/a'], -1)``, keeping their position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.operators.dedupe import latest_per_key
 from ledgerlens.operators.ingest import ingest_transactions
@@ -117,38 +117,37 @@ def ledger_from_archive(raw: DataFrame, shards: DataFrame) -> DataFrame:
     lines, in a single shuffle on txid.
 
     Valid raw captures (refined form) and shard records are unioned and
-    windowed by txid, raw captures first (latest ``fetched_at``, then most
-    confirmations, then a content hash), then shard records (greatest shard,
-    line, position).  A txid keeps its latest raw capture when that capture
-    is confirmed; otherwise its best shard record, if any.  Same result as
-    ``refined_ledger(refine_transactions(raw), shards)``, with one exchange
-    instead of two.
+    aggregated by txid: the best raw capture is the greatest
+    ``(fetched_at, confirmations, content hash)`` and the best shard record the
+    greatest ``(shard, line, position)``, both taken with ``max`` over a
+    struct.  Being aggregates, they are combined on the map side first, so
+    many copies of one file collapse before the shuffle.  A txid keeps its
+    best raw capture when it is confirmed, otherwise its best shard record.
+    Same result as ``refined_ledger(refine_transactions(raw), shards)``.
     """
     caps = raw.filter(F.col("raw_text").isNull() & F.col("txid").isNotNull()).select(
         "txid", "time", simplify_inputs("vin").alias("vin"), simplify_outputs("vout").alias("vout"),
         "fetched_at", "confirmations")
-    caps = caps.select(
-        *REFINED_COLUMNS, "fetched_at", "confirmations",
-        F.xxhash64("txid", "time", "vin", "vout", "fetched_at", "confirmations").alias("_h"),
-        F.lit(1).alias("prio"), F.lit(None).cast("string").alias("shard"),
-        F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("pos"))
+    caps = caps.select("txid", F.struct(
+        "fetched_at", "confirmations",
+        F.xxhash64("txid", "time", "vin", "vout", "fetched_at", "confirmations").alias("h"),
+        "time", "vin", "vout").alias("raw_rec"), F.lit(None).alias("shard_rec"))
     recs = shard_records(shards).select(
-        *REFINED_COLUMNS, F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.lit(None).cast("long").alias("confirmations"), F.lit(None).cast("long").alias("_h"),
-        F.lit(0).alias("prio"), "shard", "line", "pos")
-    order = [F.col("prio").desc(), F.col("fetched_at").desc_nulls_last(),
-             F.col("confirmations").desc_nulls_last(), F.col("_h").desc_nulls_last()] + shard_precedence()
-    w = Window.partitionBy("txid").orderBy(*order)
-    whole = Window.partitionBy("txid")
-    ranked = caps.unionByName(recs).select(
-        "*", F.row_number().over(w).alias("_rn"), F.first("time").over(w).alias("_lead_time"),
-        F.sum("prio").over(whole).alias("_n_raw"))
-    raw_wins = (F.col("prio") == 1) & (F.col("_rn") == 1) & F.col("time").isNotNull()
-    shard_wins = ((F.col("prio") == 0) & (F.col("_rn") == F.col("_n_raw") + 1)
-                  & ((F.col("_n_raw") == 0) | F.col("_lead_time").isNull()))
-    kept = ranked.filter(raw_wins | shard_wins)
-    return kept.select(*REFINED_COLUMNS,
-                       F.when(F.col("prio") == 1, "raw").otherwise("shard").alias("source"))
+        "txid", F.lit(None).alias("raw_rec"),
+        F.struct("shard", "line", "pos", "time", "vin", "vout").alias("shard_rec"))
+    caps = caps.withColumn("shard_rec", F.col("shard_rec").cast(recs.schema["shard_rec"].dataType))
+    recs = recs.withColumn("raw_rec", F.col("raw_rec").cast(caps.schema["raw_rec"].dataType))
+    best = caps.unionByName(recs).groupBy("txid").agg(
+        F.max("raw_rec").alias("r"), F.max("shard_rec").alias("s"))
+    use_raw = F.col("r.time").isNotNull()
+    chosen = best.filter(use_raw | F.col("s").isNotNull())
+
+    def pick(field: str) -> Column:
+        return F.when(use_raw, F.col(f"r.{field}")).otherwise(F.col(f"s.{field}"))
+
+    return chosen.select("txid", pick("time").alias("time"), pick("vin").alias("vin"),
+                         pick("vout").alias("vout"),
+                         F.when(use_raw, F.lit("raw")).otherwise(F.lit("shard")).alias("source"))
 
 
 def transaction_count(refined: DataFrame, by: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from ledgerlens.functions.scalar import round_score, significant
 from ledgerlens.operators import graph, pagerank as pr
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans import inputs
+from ledgerlens.session import stage
 from ledgerlens.sources.sinks import sink_csv
 
 
@@ -71,7 +72,7 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every address (reset 0.15, tolerance 0.01), with its
     vertex name and turnover.  Runs the rounds eagerly; the result is read
     from checkpointed round outputs."""
-    edges = inputs.edges(spark, root).checkpoint(eager=True)
+    edges = stage(inputs.edges(spark, root), "graph_edges")
     return pr.pagerank(graph.graph_vertices(edges), edges).checkpoint(eager=True)
 
 
@@ -102,7 +103,7 @@ def graph_report(spark: SparkSession, root: str, show: bool = False) -> DataFram
     """The whole graph job: ten-row lists of edges, degrees, PageRank scores
     and edge weights, stacked as ``(section, rank, item, metric)`` rows.  With
     ``show`` each list is also printed."""
-    edges = inputs.edges(spark, root).checkpoint(eager=True)
+    edges = stage(inputs.edges(spark, root), "graph_edges")
     vertices = graph.graph_vertices(edges)
     ranks = pr.pagerank(vertices, edges).checkpoint(eager=True)
     sections = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import flows, ingest, refine
+from ledgerlens.session import stage
 from ledgerlens.sources.tables import read_table
 
 
@@ -37,15 +38,15 @@ def tx_archive(spark: SparkSession, root: str, columns=ingest.TX_ARCHIVE_COLUMNS
 def ledger(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
     """The refined ledger: raw documents first, merged legacy shards for the rest.
 
-    With ``materialize`` the ledger is checkpointed into ``spark.checkpoint.dir``
-    (one job) so that plans using it several times — sender resolution reads
-    it for inputs, parent outputs and paired outputs — scan stored rows
-    instead of repeating the archive scan, the shard parsing and both
-    de-duplication shuffles.  The checkpoint keeps the ledger's hash
-    partitioning by txid, so joins on txid downstream skip a shuffle.
+    With ``materialize`` the ledger is written once as Parquet into
+    ``spark.checkpoint.dir`` (see :func:`ledgerlens.session.stage`) so that
+    plans using it several times — sender resolution reads it for inputs,
+    parent outputs and paired outputs — scan stored columns instead of
+    repeating the archive scan, the shard parsing and the de-duplication
+    shuffle.
     """
     led = refine.ledger_from_archive(transactions(spark, root), refined_shards(spark, root))
-    return led.checkpoint(eager=True) if materialize else led
+    return stage(led, "ledger") if materialize else led
 
 
 def transfers(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,3 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` inside the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder under the checkpoint folder
+    and read it back.
+
+    A durable cut of the lineage, like ``checkpoint()``, but columnar: later
+    scans read only the columns they use, and the files survive the loss of
+    any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
