@@ -1,4 +1,8 @@
-"""Small archive tables built in memory for tests."""
+"""Small archive tables built in memory for tests.
+
+Every txid, address, hash and amount here is made up for the tests; none
+comes from a real ledger.
+"""
 
 from __future__ import annotations
 
@@ -67,9 +71,9 @@ def blocks(spark: SparkSession, rows) -> DataFrame:
 
 
 def five_transaction_ledger(spark: SparkSession) -> DataFrame:
-    """Five transactions: a coinbase, a chain of spends, a missing parent, an
-    output without address, a two-address output, zero values; plus a failed
-    capture and an older capture of t2 that must lose."""
+    """Five made-up transactions: a coinbase, a chain of spends, a missing
+    parent, an output without address, a two-address output, zero values; plus
+    a failed capture and an older capture of t2 that must lose."""
     rows = [
         tx_row("t1", 1540317000, [coinbase()], [out(0, "50", ["A"]), out(1, "0", None, "nulldata")]),
         tx_row("t2", 1540321200, [vin("t1", 0)], [out(0, "30", ["B"]), out(1, "19.9", ["A"])]),

@@ -13,6 +13,7 @@ def shard_line(txid, time, address):
 
 def test_one_shuffle_ledger_matches_two_steps(spark):
     later = T0 + dt.timedelta(days=1)
+    # Made-up captures, including a failed download and a truncated shard line.
     rows = [
         # a: confirmed, then captured again unconfirmed later; a shard copy exists
         tx_row("a", 1540320000, [coinbase()], [out(0, "1", ["RAW_A"])]),

@@ -58,6 +58,7 @@ def test_keyed_json_round_trip(spark, scratch):
 
 def test_later_shard_record_wins(spark):
     rec = '{{"time": {t}, "vin": [{{"txid": "n/a", "vout": -1}}], "vout": [{{"addresses": ["{a}"], "value": {v}}}]}}'
+    # Made-up shard lines; the last one is deliberately cut short.
     rows = [
         ("tx_1_output.json", 1, '{"k": ' + rec.format(t=1, a="A", v="1e-05") + ', "k": '
          + rec.format(t=2, a="B", v="2.5") + "}"),
@@ -111,6 +112,7 @@ def page(pid, url, pre):
 
 def test_parse_api_pages(spark):
     base = "https://chain-explorer.invalid/api"
+    # Made-up explorer pages: escaped, multi-line, error, missing and broken payloads.
     rows = [
         page(1, f"{base}/getblockhash/5", '{"result": "00ab", "error": null, "id": null}'),
         page(2, f"{base}/getblock/00ab/true", '{\n "result": {"hash": "00ab", "height": 5},\n "error": null}'),
