@@ -4,7 +4,9 @@ Each micro-batch writes its rejected rows to ``quarantine/epoch=k`` and its
 valid captures, thinned to the latest per key within the batch, to
 ``captures/epoch=k``.  The archive is the latest capture per key over all
 epochs — latest ``fetched_at`` first, then most confirmations — so a capture
-arriving after a newer one never replaces it.
+arriving after a newer one never replaces it.  ``compact()`` writes the
+current archive as a snapshot; reads then start from the latest snapshot and
+the epochs after it.
 """
 
 from __future__ import annotations
@@ -50,21 +52,66 @@ class CaptureArchive:
         valid = self.kind["valid"](rows).select(*keep)
         _write_epoch(latest_per_key(valid, [key], self._order(valid)), f"{self.path}/captures", epoch)
 
+    def _fs_path(self, relative: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative}")
+        return p, p.getFileSystem(conf)
+
+    def snapshot(self) -> int | None:
+        """Epoch of the latest compaction snapshot, if any."""
+        p, fs = self._fs_path("_snapshots")
+        if not fs.exists(p):
+            return None
+        ids = [int(x.getPath().getName()) for x in fs.listStatus(p)
+               if x.getPath().getName().isdigit()]
+        return max(ids) if ids else None
+
+    def _captures(self) -> DataFrame:
+        """The snapshot's rows (as epoch ``k``) and every capture after it."""
+        caps = self.spark.read.parquet(f"{self.path}/captures")
+        snap = self.snapshot()
+        if snap is None:
+            return caps
+        base = self.spark.read.parquet(f"{self.path}/snapshots/{snap}")
+        return base.unionByName(caps.filter(F.col("epoch") > snap))
+
     def archive(self) -> DataFrame:
         """One current row per key."""
         key, cols = self.kind["key"], self.kind["columns"]
-        caps = self.spark.read.parquet(f"{self.path}/captures")
+        caps = self._captures()
         return latest_per_key(caps, [key], self._order(caps)).select(*cols)
 
+    def compact(self) -> int | None:
+        """Write the current rows as a snapshot at the last epoch; later reads
+        start from it and skip older epochs (pruned by partition)."""
+        caps = self._captures()
+        last = caps.agg(F.max("epoch")).first()[0]
+        if last is None or last == self.snapshot():
+            return self.snapshot()
+        key = self.kind["key"]
+        latest = latest_per_key(caps, [key], self._order(caps)).withColumn("epoch", F.lit(last))
+        latest.write.mode("overwrite").parquet(f"{self.path}/snapshots/{last}")
+        p, fs = self._fs_path(f"_snapshots/{last}")
+        fs.create(p, True).close()
+        return last
+
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/quarantine")
 
 
 def start_ingest(stream: DataFrame, archive: CaptureArchive, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; ``available_now`` processes what is there and stops."""
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: archive.apply(df, epoch)).option(
-        "checkpointLocation", checkpoint)
+                 available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Start the ingest stream; ``available_now`` processes what is there and
+    stops.  With ``compact_every`` the archive is compacted after every that
+    many micro-batches."""
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        archive.apply(df, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            archive.compact()
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()

@@ -20,12 +20,18 @@ from ledgerlens.plans.incremental import LedgerLog
 
 
 def start_ledger_stream(stream: DataFrame, log: LedgerLog, shards: DataFrame, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Load the shards (once), then fold every micro-batch into ``log``."""
+                        available_now: bool = True,
+                        compact_every: int | None = None) -> StreamingQuery:
+    """Load the shards (once), then fold every micro-batch into ``log``;
+    with ``compact_every`` the log is compacted after every that many batches."""
     log.load_shards(shards)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, epoch: log.load_batch(df, epoch + 1, note=f"micro-batch {epoch}")).option(
-        "checkpointLocation", checkpoint)
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        log.load_batch(df, epoch + 1, note=f"micro-batch {epoch}")
+        if compact_every and (epoch + 1) % compact_every == 0:
+            log.compact()
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()

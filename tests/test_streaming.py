@@ -45,6 +45,7 @@ def test_ingest_transactions_resumes(spark, root, scratch):
     ck = os.path.join(scratch, "ck")
     start_ingest(table_stream(spark, src, "transactions", glob="*.parquet", max_files_per_trigger=1),
                  archive, ck).awaitTermination()
+    assert archive.compact() is not None
     split_into(spark, second, src, 2, 2)
     start_ingest(table_stream(spark, src, "transactions", glob="*.parquet", max_files_per_trigger=1),
                  archive, ck).awaitTermination()
