@@ -39,14 +39,43 @@ def approx_value_quantiles(receipts: DataFrame, quantiles=QUANTILES,
                         F.col("value").cast(MONEY).alias("value"))
 
 
-def approx_top_receivers(receipts: DataFrame, share: float = 0.005) -> DataFrame:
-    """Addresses receiving at least ``share`` of all receipts, with their counts.
+def _misra_gries(counters: int):
+    """Per-partition Misra-Gries summary over the ``address`` column.
 
-    The row count is one scalar job; counting runs as a partial aggregation
-    (one row per address per partition before the shuffle) and the threshold
-    is applied to the merged counts, so the reported counts are exact.
+    Keeps at most ``counters`` addresses; every kept count undercounts its
+    address by at most (rows of the partition) / (counters + 1), and an
+    address missing from the summary occurs at most that often.
     """
-    real = receipts.filter(F.col("address") != F.lit(NA))
-    n = real.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    counts = real.groupBy("address").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.filter(F.col("est_count") >= F.lit(n * share))
+    import pandas as pd
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = counts.add(batch["address"].value_counts(), fill_value=0)
+            if len(counts) > counters:
+                cut = counts.nlargest(counters + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"address": counts.index.astype(str),
+                            "count": counts.to_numpy(dtype="int64")})
+
+    return summarise
+
+
+def approx_top_receivers(receipts: DataFrame, share: float = 0.005,
+                         counters: int = 1000) -> DataFrame:
+    """Addresses receiving at least ``share`` of all receipts ('n/a' left
+    out), with estimated counts.
+
+    Each partition condenses its addresses into a Misra-Gries summary of at
+    most ``counters`` entries (pandas inside the task), so the shuffle carries
+    at most ``counters`` rows per partition however many addresses there are.
+    Summing the summaries undercounts any address by at most N / (counters + 1)
+    (0.1% of the receipts with the default), never overcounts; reporting at
+    ``share`` of N therefore keeps every address above 1% and none below
+    0.25%.  N is one scalar count.
+    """
+    real = receipts.filter(F.col("address") != F.lit(NA)).select("address")
+    n = real.count()
+    summaries = real.mapInPandas(_misra_gries(counters), "address string, count long")
+    est = summaries.groupBy("address").agg(F.sum("count").alias("est_count"))
+    return est.filter(F.col("est_count") >= F.lit(n * share))

@@ -93,3 +93,24 @@ def test_merge_refined_is_idempotent(spark):
     again = refine.merge_refined_shards(shards.unionByName(shards))
     assert sorted(once.collect()) == sorted(again.collect())
     assert Counter(r["txid"] for r in once.collect()) == Counter({"k0": 1, "k1": 1, "k2": 1})
+
+
+def test_heavy_hitter_bounds(spark):
+    """Made-up receipts: a few heavy addresses over a long tail."""
+    import random
+    rng = random.Random(3)
+    rows = [("h1",)] * 900 + [("h2",)] * 300 + [("h3",)] * 60 + [("n/a",)] * 500
+    rows += [(f"t{rng.randrange(5000)}",) for _ in range(8740)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "address string").repartition(7)
+    from ledgerlens.operators.approx import approx_top_receivers
+    got = {r["address"]: r["est_count"] for r in approx_top_receivers(df, counters=50).collect()}
+    real = [r[0] for r in rows if r[0] != "n/a"]
+    n = len(real)
+    true = Counter(real)
+    for a, c in true.items():
+        if c >= 0.01 * n:
+            assert a in got
+    for a, e in got.items():
+        assert true[a] >= 0.0025 * n
+        assert true[a] - n / 51 <= e <= true[a]
