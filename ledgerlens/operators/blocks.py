@@ -109,3 +109,10 @@ def verify_block_hashes(block_hash_pages: DataFrame, blocks: DataFrame) -> DataF
     joined = pages.join(archived, "height", "left")
     matches = F.coalesce(F.col("api_hash") == F.col("archive_hash"), F.lit(False))
     return joined.select("page_id", "height", "api_hash", "archive_hash", matches.alias("matches"))
+
+
+def interval_histogram(intervals: DataFrame, bucket: int = 60) -> DataFrame:
+    """Block intervals per ``bucket``-second bin: ``bin_start`` (seconds,
+    a multiple of ``bucket``) and ``n_intervals``."""
+    start = F.col("seconds") - F.pmod(F.col("seconds"), F.lit(bucket))
+    return intervals.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_intervals"))

@@ -94,3 +94,8 @@ def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
         listed, "batch", "left")
     cols = ["n_blocks", "n_listed", "n_found", "n_tx_rows", "n_rejected", "n_block_rejects"]
     return out.select("batch", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def interval_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How many block intervals fall in each minute-long bin."""
+    return blk.interval_histogram(blk.block_intervals(inputs.block_archive(spark, root)))

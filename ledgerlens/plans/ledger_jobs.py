@@ -219,3 +219,21 @@ def rank_by_frequency(spark: SparkSession, root: str, out: str | None = None) ->
         sink_csv(ranked.orderBy("rank").select("address", "count"), f"{out}/rank_by_frequency")
     return ranked
 
+
+
+def rank_senders_by_value(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every sender address ranked by the value it sent over all transfers."""
+    ranked = stats.rank_senders_by_value(inputs.transfers(spark, root))
+    if out:
+        sink_csv(ranked.orderBy("rank").select("address", "value"), f"{out}/rank_senders_by_value")
+    return ranked
+
+
+def rank_senders_by_frequency(spark: SparkSession, root: str,
+                              out: str | None = None) -> DataFrame:
+    """Every sender address ranked by the number of transfers it sent."""
+    ranked = stats.rank_senders_by_frequency(inputs.transfers(spark, root))
+    if out:
+        sink_csv(ranked.orderBy("rank").select("address", "count"),
+                 f"{out}/rank_senders_by_frequency")
+    return ranked
