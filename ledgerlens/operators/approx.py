@@ -44,19 +44,24 @@ def _misra_gries(counters: int):
 
     Keeps at most ``counters`` addresses; every kept count undercounts its
     address by at most (rows of the partition) / (counters + 1), and an
-    address missing from the summary occurs at most that often.
+    address missing from the summary occurs at most that often.  One more
+    row, with a null address, carries the partition's row count.
     """
     import pandas as pd
 
     def summarise(batches):
         counts = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = counts.add(batch["address"].value_counts(), fill_value=0)
             if len(counts) > counters:
                 cut = counts.nlargest(counters + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"address": counts.index.astype(str),
-                            "count": counts.to_numpy(dtype="int64")})
+        summary = pd.DataFrame({"address": counts.index.astype(str),
+                                "count": counts.to_numpy(dtype="int64")})
+        total = pd.DataFrame({"address": [None], "count": [rows]})
+        yield pd.concat([summary, total], ignore_index=True)
 
     return summarise
 
@@ -72,10 +77,13 @@ def approx_top_receivers(receipts: DataFrame, share: float = 0.005,
     Summing the summaries undercounts any address by at most N / (counters + 1)
     (0.1% of the receipts with the default), never overcounts; reporting at
     ``share`` of N therefore keeps every address above 1% and none below
-    0.25%.  N is one scalar count.
+    0.25%.  The summaries (with each partition's row count) are small; they
+    are checkpointed once and N is read from them, so the receipts are
+    computed a single time.
     """
     real = receipts.filter(F.col("address") != F.lit(NA)).select("address")
-    n = real.count()
     summaries = real.mapInPandas(_misra_gries(counters), "address string, count long")
-    est = summaries.groupBy("address").agg(F.sum("count").alias("est_count"))
-    return est.filter(F.col("est_count") >= F.lit(n * share))
+    summed = summaries.groupBy("address").agg(F.sum("count").alias("est_count")).checkpoint(eager=True)
+    n = summed.filter(F.col("address").isNull()).first()
+    n = n["est_count"] if n else 0
+    return summed.filter(F.col("address").isNotNull() & (F.col("est_count") >= F.lit(n * share)))
