@@ -1,21 +1,31 @@
 """Block intervals kept current while block files stream in out of order.
 
-Each micro-batch folds its block captures into the block archive and writes a
-fresh snapshot of the intervals (``intervals/epoch=k``); the current
-intervals are the last snapshot.  A block landing between two known blocks
-splits their interval.  The block table grows by one row per block (about
-53,000 a year), so recomputing the intervals per micro-batch stays cheap.
+Each micro-batch folds its block captures into the block archive and
+recomputes the intervals of the UTC days it touches: the days of its blocks
+and, for each, the previous non-empty day, whose last interval may now end
+in a new block.  Those days' intervals go to ``intervals/epoch=k`` and the
+days themselves to ``days/epoch=k``; the current intervals of a day are the
+ones written by the last epoch that rewrote it.  A micro-batch therefore
+reads and writes the blocks of a few days, not the whole chain; only the
+per-day list (one row per day) is scanned whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions.scalar import utc_day
+from ledgerlens.operators import ingest
 from ledgerlens.operators.blocks import block_intervals
 from ledgerlens.streaming.archive import CaptureArchive
 
 
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+
+
 class IntervalStream:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,14 +34,29 @@ class IntervalStream:
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         self.blocks.apply(rows, epoch)
-        snap = block_intervals(self.blocks.archive()).withColumn("epoch", F.lit(epoch))
-        (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{self.path}/intervals"))
+        archive = self.blocks.archive().select("hash", "time").withColumn("day", utc_day("time"))
+        new_days = ingest.drop_null_blocks(rows).select(utc_day("time").alias("day")).distinct()
+        # One row per non-empty day, with the previous and the next non-empty day.
+        days = archive.select("day").distinct()
+        w = Window.orderBy("day")
+        days = days.select("day", F.lag("day").over(w).alias("prev"), F.lead("day").over(w).alias("next"))
+        hit = days.join(new_days, "day", "left_semi")
+        affected = hit.select("day").unionByName(
+            hit.select(F.col("prev").alias("day"))).filter(F.col("day").isNotNull()).distinct()
+        needed = affected.unionByName(
+            days.join(affected, "day", "left_semi").select(F.col("next").alias("day"))).filter(
+            F.col("day").isNotNull()).distinct()
+        blocks = archive.join(needed, "day", "left_semi").drop("day")
+        fresh = block_intervals(blocks).withColumn("day", utc_day("time")).join(
+            affected, "day", "left_semi")
+        _write_epoch(affected, f"{self.path}/days", epoch)
+        _write_epoch(fresh, f"{self.path}/intervals", epoch)
 
     def intervals(self) -> DataFrame:
-        snaps = self.spark.read.parquet(f"{self.path}/intervals")
-        last = snaps.agg(F.max("epoch").alias("epoch"))
-        return snaps.join(last, "epoch", "left_semi").select("hash", "time", "next_hash", "seconds")
+        days = self.spark.read.parquet(f"{self.path}/days")
+        last = days.groupBy("day").agg(F.max("epoch").alias("epoch"))
+        rows = self.spark.read.parquet(f"{self.path}/intervals")
+        return rows.join(last, ["day", "epoch"]).select("hash", "time", "next_hash", "seconds")
 
 
 def start_interval_stream(stream: DataFrame, job: IntervalStream, checkpoint: str,

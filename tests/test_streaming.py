@@ -95,3 +95,24 @@ def test_stream_jobs_on_a_root(spark, root):
     got = stream_jobs.stream_ingest_blocks(spark, root)
     assert rows_of(got) == rows_of(inputs.block_archive(spark, root))
     assert flows.TRANSFER_COLUMNS == stream_jobs.stream_transfers(spark, root).columns
+
+
+def test_block_intervals_stream_one_file_at_a_time(spark, scratch):
+    """Made-up blocks arriving out of order across days, with a failed
+    capture and a day left empty; every file is one micro-batch."""
+    from builders import block_row, blocks as blocks_df
+    day = 86400
+    t0 = 1540339200
+    times = [t0 + 100, t0 + 50, t0 + day * 3 + 10, t0 + day + 7, t0 + 400, t0 + day * 3 + 5,
+             t0 + day + 7]
+    rows = [block_row(f"h{i}", 546000 + i, t) for i, t in enumerate(times)]
+    rows.append(block_row(None, 0, 0, raw_text="null"))
+    src = os.path.join(scratch, "src")
+    for i, r in enumerate(rows):
+        blocks_df(spark, [r]).coalesce(1).write.mode("append").parquet(src)
+    job = IntervalStream(spark, os.path.join(scratch, "state"))
+    start_interval_stream(table_stream(spark, src, "blocks", glob="*.parquet", max_files_per_trigger=1),
+                          job, os.path.join(scratch, "ck")).awaitTermination()
+    want = blk.block_intervals(ingest.ingest_blocks(blocks_df(spark, rows)))
+    assert rows_of(job.intervals()) == rows_of(want)
+    assert len(rows_of(want)) == len(times) - 1
