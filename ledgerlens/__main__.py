@@ -2,12 +2,15 @@
 
 Runs one job over the archive tables in ``root`` (``transactions``,
 ``blocks``, ``api_pages``, ``refined_shards`` as Parquet) and prints the first
-rows, or writes the result as Parquet to ``--out``.
+rows.  With ``--out``, jobs that write files (such as ``build_transfers`` or
+``write_all_reports``) write them there; other jobs write their result there
+as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +31,11 @@ def main(argv=None) -> None:
     if not args.root:
         parser.error("root is required")
     spark = configure(SparkSession.builder.appName(f"ledgerlens {args.job}").getOrCreate())
-    result = job(args.job)(spark, args.root)
+    fn = job(args.job)
+    if "out" in inspect.signature(fn).parameters and args.out:
+        fn(spark, args.root, out=args.out).show(args.show, truncate=False)
+        return
+    result = fn(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

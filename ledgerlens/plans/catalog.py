@@ -11,10 +11,11 @@ from ledgerlens.plans import (
     graph_jobs,
     incremental,
     ledger_jobs,
+    reports,
     stream_jobs,
 )
 
-MODULES = (ledger_jobs, graph_jobs, block_jobs, approx_jobs, incremental, stream_jobs)
+MODULES = (ledger_jobs, graph_jobs, block_jobs, approx_jobs, incremental, stream_jobs, reports)
 
 
 def job(name: str) -> Callable:
