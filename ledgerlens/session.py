@@ -60,3 +60,25 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class BucketedStage:
+    """A DataFrame written as a table bucketed by ``key`` under the checkpoint
+    folder, for plans that join on ``key`` repeatedly: bucketed scans report
+    their partitioning, so those joins shuffle only the other side.  Use as a
+    context manager; the table entry is dropped on exit (its files stay in the
+    run's folder)."""
+
+    def __init__(self, df: DataFrame, name: str, key: str, buckets: int | None = None):
+        spark = df.sparkSession
+        self.spark = spark
+        self.table = f"ledgerlens_{name}_{uuid.uuid4().hex}"
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.write.bucketBy(n, key).sortBy(key).option("path", work_dir(spark, name))
+         .saveAsTable(self.table))
+
+    def __enter__(self) -> DataFrame:
+        return self.spark.table(self.table)
+
+    def __exit__(self, *exc) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
