@@ -33,23 +33,28 @@ def block_zero_series(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def leading_zero_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks per leading zero count of the block hash."""
     return blk.leading_zero_histogram(inputs.block_archive(spark, root))
 
 
 def blocks_in_range(spark: SparkSession, root: str, low: int = DEFAULT_LOW,
                     high: int = DEFAULT_HIGH) -> DataFrame:
+    """Archived blocks with heights in [low, high], highest first."""
     return blk.blocks_in_range(inputs.block_archive(spark, root), low, high)
 
 
 def block_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every txid each archived block lists, with its position and the list length."""
     return blk.block_manifest(inputs.block_archive(spark, root))
 
 
 def chain_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The archive tip: greatest height, its hash and difficulty, and the block count."""
     return blk.chain_summary(inputs.block_archive(spark, root))
 
 
 def daily_block_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks, transactions, heights and times per UTC day of block time."""
     return blk.daily_block_stats(inputs.block_archive(spark, root))
 
 

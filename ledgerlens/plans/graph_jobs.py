@@ -25,46 +25,57 @@ def build_graph_files(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def in_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming payment edges per address."""
     return graph.in_degrees(inputs.edges(spark, root))
 
 
 def out_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Outgoing payment edges per address."""
     return graph.out_degrees(inputs.edges(spark, root))
 
 
 def top_in_degree(spark: SparkSession, root: str) -> DataFrame:
+    """The ten addresses with the most incoming edges."""
     return graph.top_in_degree(inputs.edges(spark, root))
 
 
 def top_out_degree(spark: SparkSession, root: str) -> DataFrame:
+    """The ten addresses with the most outgoing edges."""
     return graph.top_out_degree(inputs.edges(spark, root))
 
 
 def in_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent in-degrees and how many addresses have each."""
     return graph.in_degree_distribution(inputs.edges(spark, root))
 
 
 def out_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent out-degrees and how many addresses have each."""
     return graph.out_degree_distribution(inputs.edges(spark, root))
 
 
 def top_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The ten payment edges with the largest amount."""
     return graph.top_edges(inputs.edges(spark, root))
 
 
 def edge_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment edge with weight one over its sender's out-degree."""
     return graph.edge_weights(inputs.edges(spark, root))
 
 
 def top_edge_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The ten payment edges with the highest weight."""
     return graph.top_edge_weights(inputs.edges(spark, root))
 
 
 def edge_weight_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent weights (five places) with their edge counts."""
     return graph.edge_weight_distribution(inputs.edges(spark, root))
 
 
 def collapsed_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Parallel edges collapsed per (src, dst): edge count and total value."""
     return graph.collapsed_edges(inputs.edges(spark, root))
 
 
@@ -92,10 +103,12 @@ def pagerank_distribution_of(ranks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """The ten addresses with the highest PageRank."""
     return top_pagerank_of(pagerank(spark, root))
 
 
 def pagerank_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent PageRank scores (five places) with their vertex counts."""
     return pagerank_distribution_of(pagerank(spark, root))
 
 

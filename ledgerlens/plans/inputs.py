@@ -10,18 +10,22 @@ from ledgerlens.sources.tables import read_table
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions archive table."""
     return read_table(spark, root, "transactions")
 
 
 def blocks_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The blocks archive table."""
     return read_table(spark, root, "blocks")
 
 
 def api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The captured explorer pages table."""
     return read_table(spark, root, "api_pages")
 
 
 def refined_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy refined shard lines table."""
     return read_table(spark, root, "refined_shards")
 
 
@@ -50,10 +54,12 @@ def ledger(spark: SparkSession, root: str, materialize: bool = False) -> DataFra
 
 
 def transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers of the ledger (the ledger staged once, see ``ledger``)."""
     return flows.transfers(ledger(spark, root, materialize=True))
 
 
 def receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger output as a receipt."""
     return flows.receipts(ledger(spark, root))
 
 

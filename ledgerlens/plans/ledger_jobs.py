@@ -118,30 +118,37 @@ def resolved_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Value sent plus value received per address over all transfers (a self-loop counts twice; not a balance)."""
     return stats.turnover(inputs.transfers(spark, root))
 
 
 def outflow(spark: SparkSession, root: str) -> DataFrame:
+    """Total transfer value sent per sender address, 'n/a' included."""
     return stats.outflow(inputs.transfers(spark, root))
 
 
 def inflow(spark: SparkSession, root: str) -> DataFrame:
+    """Total transfer value received per receiver address, 'n/a' included."""
     return stats.inflow(inputs.transfers(spark, root))
 
 
 def split_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Each transfer as a sender event and a receiver event (address, is_sender, is_receiver, time)."""
     return stats.split_roles(inputs.transfers(spark, root))
 
 
 def distinct_roles(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct role events: each address, role and time at most once."""
     return stats.distinct_roles(stats.split_roles(inputs.transfers(spark, root)))
 
 
 def merge_simultaneous(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers summed per sender, receiver and minute; zero sums dropped."""
     return stats.merge_simultaneous(inputs.transfers(spark, root))
 
 
 def unresolved_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers and value per kind of sender resolution."""
     return stats.unresolved_summary(inputs.transfers(spark, root))
 
 
@@ -152,15 +159,18 @@ def missing_parents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger outputs that no ledger input spends."""
     led = inputs.ledger(spark, root, materialize=True)
     return audit.unspent_outputs(flows.explode_outputs(led), flows.explode_inputs(led))
 
 
 def conflicting_spends(spark: SparkSession, root: str) -> DataFrame:
+    """Outpoints spent by two or more inputs, with the spending txids."""
     return audit.conflicting_spends(flows.explode_inputs(inputs.ledger(spark, root)))
 
 
 def address_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per real address: receipts, value received, spends, first and last activity time."""
     led = inputs.ledger(spark, root, materialize=True)
     outs = flows.explode_outputs(led)
     resolved = flows.resolve_senders(flows.explode_inputs(led), outs)
@@ -174,6 +184,7 @@ def top_movers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receipt_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Receipts per receiving address; with ``out`` also written as CSV address, count."""
     counts = stats.receipt_count(inputs.receipts(spark, root))
     if out:
         sink_csv(counts, f"{out}/receiver_count")
@@ -181,26 +192,32 @@ def receipt_count(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def time_count(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per exact timestamp."""
     return stats.time_count(inputs.receipts(spark, root))
 
 
 def minute_count(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per minute."""
     return stats.minute_count(inputs.receipts(spark, root))
 
 
 def received_value(spark: SparkSession, root: str) -> DataFrame:
+    """Exact total received per address over all receipts."""
     return stats.received_value(inputs.receipts(spark, root))
 
 
 def value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per value band (twenty fixed bands)."""
     return stats.value_histogram(inputs.receipts(spark, root))
 
 
 def hour_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per hour of the eighteen-hour reporting window, outside times clamped in."""
     return stats.hour_histogram(inputs.receipts(spark, root))
 
 
 def true_hour_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per actual UTC hour."""
     return stats.true_hour_histogram(inputs.receipts(spark, root))
 
 
