@@ -114,3 +114,21 @@ def test_heavy_hitter_bounds(spark):
     for a, e in got.items():
         assert true[a] >= 0.0025 * n
         assert true[a] - n / 51 <= e <= true[a]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from ledgerlens.plans.catalog import job
+    root = f"{data_dir}/sf0.001"
+    names = ["build_transfers", "turnover", "rank_by_value", "block_intervals", "refined_ledger",
+             "edge_weight_distribution", "archive_coverage"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = {q: sorted(tuple(r) for r in job(q)(spark, root).collect()) for q in names}
+            results[n]["pagerank"] = sorted(
+                (r["id"], round(r["pagerank"], 9)) for r in job("pagerank")(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["3"] == results["11"]
