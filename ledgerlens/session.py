@@ -82,3 +82,14 @@ class BucketedStage:
 
     def __exit__(self, *exc) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
+
+def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet files under ``path`` read with a declared schema; an empty
+    DataFrame of that schema when nothing has been written there yet (a log
+    whose loads all came up empty has no files to infer a schema from)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

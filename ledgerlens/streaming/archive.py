@@ -11,11 +11,15 @@ the epochs after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import ingest
 from ledgerlens.operators.dedupe import latest_per_key
+from ledgerlens.schemas import TABLES
+from ledgerlens.session import read_parquet
+
+QUARANTINE = "file_name string, batch bigint, fetched_at timestamp, reason string, raw_text string, epoch int"
 
 KINDS = {
     "transactions": dict(key="txid", columns=ingest.TX_ARCHIVE_COLUMNS,
@@ -38,6 +42,13 @@ class CaptureArchive:
         self.spark = spark
         self.path = path.rstrip("/")
         self.kind = KINDS[kind]
+        table = TABLES[kind]
+        keep = self._keep()
+        self.schema = T.StructType([table[c] for c in keep] + [T.StructField("epoch", T.IntegerType())])
+
+    def _keep(self) -> list[str]:
+        key, cols = self.kind["key"], self.kind["columns"]
+        return list(dict.fromkeys(list(cols) + [key, "fetched_at", "confirmations"]))
 
     def _order(self, df: DataFrame):
         cols = self.kind["columns"]
@@ -46,10 +57,9 @@ class CaptureArchive:
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         """Fold one micro-batch of raw rows into the archive."""
-        key, cols = self.kind["key"], self.kind["columns"]
+        key = self.kind["key"]
         _write_epoch(self.kind["quarantine"](rows), f"{self.path}/quarantine", epoch)
-        keep = list(dict.fromkeys(list(cols) + [key, "fetched_at", "confirmations"]))
-        valid = self.kind["valid"](rows).select(*keep)
+        valid = self.kind["valid"](rows).select(*self._keep())
         _write_epoch(latest_per_key(valid, [key], self._order(valid)), f"{self.path}/captures", epoch)
 
     def _fs_path(self, relative: str):
@@ -69,11 +79,11 @@ class CaptureArchive:
 
     def _captures(self) -> DataFrame:
         """The snapshot's rows (as epoch ``k``) and every capture after it."""
-        caps = self.spark.read.parquet(f"{self.path}/captures")
+        caps = read_parquet(self.spark, f"{self.path}/captures", self.schema)
         snap = self.snapshot()
         if snap is None:
             return caps
-        base = self.spark.read.parquet(f"{self.path}/snapshots/{snap}")
+        base = read_parquet(self.spark, f"{self.path}/snapshots/{snap}", self.schema)
         return base.unionByName(caps.filter(F.col("epoch") > snap))
 
     def archive(self) -> DataFrame:
@@ -97,7 +107,7 @@ class CaptureArchive:
         return last
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        return read_parquet(self.spark, f"{self.path}/quarantine", QUARANTINE)
 
 
 def start_ingest(stream: DataFrame, archive: CaptureArchive, checkpoint: str,

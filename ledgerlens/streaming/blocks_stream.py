@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.scalar import utc_day
 from ledgerlens.operators import ingest
 from ledgerlens.operators.blocks import block_intervals
+from ledgerlens.session import read_parquet
 from ledgerlens.streaming.archive import CaptureArchive
 
 
@@ -53,9 +54,10 @@ class IntervalStream:
         _write_epoch(fresh, f"{self.path}/intervals", epoch)
 
     def intervals(self) -> DataFrame:
-        days = self.spark.read.parquet(f"{self.path}/days")
+        days = read_parquet(self.spark, f"{self.path}/days", "day date, epoch int")
         last = days.groupBy("day").agg(F.max("epoch").alias("epoch"))
-        rows = self.spark.read.parquet(f"{self.path}/intervals")
+        rows = read_parquet(self.spark, f"{self.path}/intervals",
+                            "hash string, time bigint, next_hash string, seconds bigint, day date, epoch int")
         return rows.join(last, ["day", "epoch"]).select("hash", "time", "next_hash", "seconds")
 
 
