@@ -54,3 +54,18 @@ def test_drop_zero_value_keeps_negatives(spark):
     e = edges(spark, [("a", "b", "0"), ("a", "b", "-1"), ("a", "b", "0.00000001")])
     assert sorted(r["value"] for r in stats.drop_zero_value(e).collect()) == [
         Decimal("-1"), Decimal("0.00000001")]
+
+
+def test_empty_inputs(spark):
+    from pyspark.sql import functions as F
+    from ledgerlens.operators.approx import approx_top_receivers
+    from ledgerlens.operators.pagerank import pagerank_scores
+    from ledgerlens.operators.ranking import rank_rows
+    e = edges(spark, [])
+    assert pagerank_scores(graph.graph_vertices(e), e).count() == 0
+    empty = spark.createDataFrame([], "address string, value decimal(20,8)")
+    assert rank_rows(empty, [F.col("value").desc(), F.col("address").asc()]).count() == 0
+    assert approx_top_receivers(empty.withColumn("time", F.lit(0).cast("long"))).count() == 0
+    assert blk.block_intervals(spark.createDataFrame([], "hash string, time long")).count() == 0
+    summary = blk.chain_summary(spark.createDataFrame([], "hash string, height long, difficulty double"))
+    assert [tuple(r) for r in summary.collect()] == [(None, None, None, 0)]
