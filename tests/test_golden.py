@@ -104,3 +104,39 @@ def test_transaction_count(spark, ledger):
     by_source = {r["source"]: r["n_transactions"]
                  for r in refine.transaction_count(ledger, by="source").collect()}
     assert by_source == {"raw": 5}
+
+
+def test_resolution_edge_cases(spark):
+    """Made-up ledger: an index past the parent's outputs, a spent output with
+    no address, and two inputs funded by one address."""
+    from builders import coinbase, out, transactions, tx_row, vin
+    rows = [
+        tx_row("p", 1540317000, [coinbase()], [out(0, "5", ["A"]), out(1, "1", None, "nulldata"),
+                                               out(2, "2", ["A"])]),
+        tx_row("c", 1540317100, [vin("p", 7), vin("p", 1), vin("p", 0), vin("p", 2)],
+               [out(0, "7", ["B"])]),
+    ]
+    led = refine.refined_ledger(refine.refine_transactions(transactions(spark, rows)), no_shards(spark))
+    got = {r["input_index"]: (r["sender"], r["src_status"])
+           for r in flows.transaction_inputs(led).filter(F.col("txid") == "c").collect()}
+    assert got == {0: ("n/a", "missing_parent"), 1: ("n/a", "no_address"),
+                   2: ("A", "resolved"), 3: ("A", "resolved")}
+    t = flows.transfers(led).filter(F.col("txid") == "c")
+    assert t.count() == 4
+    assert {r["src"] for r in t.collect()} == {"n/a", "A"}
+
+
+def test_top_edges_compare_numbers_not_text(spark):
+    e = spark.createDataFrame([("a", "b", Decimal("0.00009")), ("a", "c", Decimal("9.0")),
+                               ("a", "d", Decimal("100.0"))],
+                              "src string, dst string, value decimal(20,8)")
+    assert [r["dst"] for r in graph.top_edges(e).collect()] == ["d", "c", "b"]
+
+
+def test_weight_of_out_degree_64(spark):
+    e = spark.createDataFrame([("hub", f"v{i}", Decimal(1)) for i in range(64)] + [("x", "y", Decimal(1))],
+                              "src string, dst string, value decimal(20,8)")
+    dist = {r["weight"]: r["n_edges"] for r in graph.edge_weight_distribution(e).collect()}
+    assert dist == {0.01563: 64, 1.0: 1}
+    top = graph.top_edge_weights(e).collect()
+    assert (top[0]["src"], top[0]["weight"]) == ("x", 1.0)
