@@ -99,8 +99,8 @@ def build_transfers(spark: SparkSession, root: str, out: str | None = None) -> D
     t = inputs.transfers(spark, root)
     if out:
         t.write.mode("overwrite").parquet(f"{out}/transfers")
-        sink_csv(spark.read.parquet(f"{out}/transfers").select("src", "dst", "value", "time"),
-                 f"{out}/transfers_csv")
+        t = spark.read.parquet(f"{out}/transfers")
+        sink_csv(t.select("src", "dst", "value", "time"), f"{out}/transfers_csv")
     return t
 
 
