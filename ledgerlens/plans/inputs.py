@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import flows, ingest, refine
-from ledgerlens.session import stage
+from ledgerlens.session import stage_by_key
 from ledgerlens.sources.tables import read_table
 
 
@@ -42,15 +42,16 @@ def tx_archive(spark: SparkSession, root: str, columns=ingest.TX_ARCHIVE_COLUMNS
 def ledger(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
     """The refined ledger: raw documents first, merged legacy shards for the rest.
 
-    With ``materialize`` the ledger is written once as Parquet into
-    ``spark.checkpoint.dir`` (see :func:`ledgerlens.session.stage`) so that
-    plans using it several times — sender resolution reads it for inputs,
+    With ``materialize`` the ledger is written once into
+    ``spark.checkpoint.dir`` (see :func:`ledgerlens.session.stage_by_key`) so
+    that plans using it several times — sender resolution reads it for inputs,
     parent outputs and paired outputs — scan stored columns instead of
     repeating the archive scan, the shard parsing and the de-duplication
-    shuffle.
+    shuffle; bucketed by txid where the catalog allows, so pairing inputs with
+    their transaction's outputs shuffles only the inputs.
     """
     led = refine.ledger_from_archive(transactions(spark, root), refined_shards(spark, root))
-    return stage(led, "ledger") if materialize else led
+    return stage_by_key(led, "ledger", "txid") if materialize else led
 
 
 def transfers(spark: SparkSession, root: str) -> DataFrame:

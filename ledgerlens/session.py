@@ -62,6 +62,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _bucketed_table(df: DataFrame, name: str, key: str, buckets: int | None) -> str:
+    spark = df.sparkSession
+    table = f"ledgerlens_{name}_{uuid.uuid4().hex}"
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.bucketBy(n, key).sortBy(key).option("path", work_dir(spark, name))
+     .saveAsTable(table))
+    return table
+
+
+def stage_by_key(df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Stage ``df`` for repeated joins on ``key``.
+
+    With Spark's in-memory catalog the rows are written as a table bucketed by
+    ``key``; bucketed scans report their partitioning, so joins on ``key``
+    shuffle only the other side.  The table entry lives as long as the
+    session.  With a persistent (Hive) catalog, where an entry would outlive
+    the job, the rows are staged as plain Parquet instead.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        return stage(df, name)
+    return spark.table(_bucketed_table(df, name, key, buckets))
+
+
 class BucketedStage:
     """A DataFrame written as a table bucketed by ``key`` under the checkpoint
     folder, for plans that join on ``key`` repeatedly: bucketed scans report
@@ -70,12 +94,8 @@ class BucketedStage:
     run's folder)."""
 
     def __init__(self, df: DataFrame, name: str, key: str, buckets: int | None = None):
-        spark = df.sparkSession
-        self.spark = spark
-        self.table = f"ledgerlens_{name}_{uuid.uuid4().hex}"
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.write.bucketBy(n, key).sortBy(key).option("path", work_dir(spark, name))
-         .saveAsTable(self.table))
+        self.spark = df.sparkSession
+        self.table = _bucketed_table(df, name, key, buckets)
 
     def __enter__(self) -> DataFrame:
         return self.spark.table(self.table)
