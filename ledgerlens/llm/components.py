@@ -1,0 +1,40 @@
+"""Distributed union-find: components of a graph given as pairs of ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+from ledgerlens.session import stage
+
+
+def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Smallest id reachable from each id of ``links``: columns ``id``, ``root``.
+
+    First every id keeps only the link to its smallest neighbour, and the links
+    that this removes are moved between the smaller neighbours, until each id has
+    one smaller parent at most; then parents are followed two steps at a time.
+    Only narrow rows move, every round is written to the checkpoint folder, and
+    only yes-or-no answers reach the driver.  Null ids and self-links are ignored; ids
+    without links don't appear.
+    """
+    edges = stage(links.where(F.col(a) != F.col(b))
+                  .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+    while True:
+        marked = edges.withColumn("low", F.min("v").over(Window.partitionBy("u")))
+        moved = (marked.select(F.explode(F.when(F.col("v") == F.col("low"), F.array(F.struct("u", "v")))
+                                         .otherwise(F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v"))))
+                                         ).alias("e")).select("e.*").distinct())
+        edges = stage(moved, "links")
+        if edges.groupBy("u").count().where("count > 1").isEmpty():
+            break
+    parents = edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
+    while True:
+        up = parents.select(F.col("id").alias("root"), F.col("root").alias("above"))
+        parents = stage(parents.join(up, "root", "left")
+                        .select("id", F.coalesce("above", "root").alias("root"),
+                                F.col("above").isNotNull().alias("moved")), "parents")
+        if parents.where("moved").isEmpty():
+            break
+        parents = parents.select("id", "root")
+    tops = parents.select(F.col("root").alias("id"), "root").distinct()
+    return parents.select("id", "root").unionByName(tops)
