@@ -8,12 +8,12 @@ a member with Jaccard similarity t shares at least t times the query's size.
 * Candidates: nodes that share one of 26 MinHash bands of four values.  A pair of
   similarity 0.8 shares none with a probability of about one in a million, more
   similar pairs much less.
-* First pass: every node queries the one node that it shares most bands with,
-  among the smallest of its bands.  That joins most copies in as many queries as
-  there are nodes, however large their group is.
-* Second pass: wherever a band still holds nodes of different components, nodes
-  of the smaller one query the groups of the larger one, so no link between
-  components is lost.  Groups hold up to about 64 nodes of one component.
+* First pass: every node queries one node that it shares bands with: the one among
+  those in the middle of its bands, where most copies meet.  That joins most copies
+  in as many queries as there are nodes, however large their group is.
+* Second pass: nodes that met at the same middle form groups of about 128.  Where a
+  band still holds nodes of different components, its nodes query all its groups,
+  so no link between components is lost.
 
 Sets are only rebuilt and moved for nodes with candidates.
 """
@@ -33,8 +33,8 @@ from ledgerlens.llm.text_arrays import U64, chunks, constants, mix, shingle_sets
 from ledgerlens.session import stage
 
 BANDS, ROWS = 26, 4
-#: Nodes in a group, and shingles of queries that one task takes on together.
-GROUP, SHARE = 64, 16_000
+#: Nodes in a group, and least shingles of queries that one task takes on together.
+GROUP, SHARE = 128, 16_000
 
 
 def _fingerprint(tokens: np.ndarray) -> int:
@@ -82,7 +82,8 @@ def _row(id_col: str, text_col: str) -> Column:
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, k: int, rows: DataFrame) -> DataFrame:
-    """Shingle sets of the documents whose ``_row`` is in ``rows``: ``_node``, ``_set``."""
+    """Shingle sets of the documents whose ``_row`` is in ``rows``: ``_node``, ``_set``.
+    Repeated rows and a few others may come along, which does no harm."""
     found = may_contain(docs.select(_row(id_col, text_col), F.col(text_col).alias("_text")), F.col("_row"),
                         bitmap_of(rows, "_row")).where("_maybe").select("_text")
 
@@ -94,54 +95,67 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, k: int, rows: DataFrame)
                     [pa.array([_fingerprint(s) for s in sets], pa.int64()),
                      pa.array([s.tobytes() for s in sets], pa.binary())], ["_node", "_set"])
 
-    made = found.mapInArrow(run, StructType([StructField("_node", LongType()), StructField("_set", BinaryType())]))
-    return made.dropDuplicates(["_node"])
+    return found.mapInArrow(run, StructType([StructField("_node", LongType()), StructField("_set", BinaryType())]))
 
 
-def _held(tokens: np.ndarray, union: np.ndarray) -> int:
-    at = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
-    return int((union[at] == tokens).sum())
+class _Group:
+    """Members of a group with their token union, sorted, and who has each token."""
+
+    def __init__(self, nodes: list[int], roots: list[int], sets: list[np.ndarray]):
+        self.nodes, self.roots, self.sizes = np.array(nodes), np.array(roots), np.array([*map(len, sets)])
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens, kind="stable")
+        tokens, self.owner = tokens[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        self.union, self.ends = tokens[first], np.append(first, len(tokens))
+
+    def links(self, root: int, tokens: np.ndarray, percent: int) -> list[int]:
+        """A member similar to ``tokens`` from each component but ``root``."""
+        at = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
+        at = at[self.union[at] == tokens]
+        if 100 * len(at) < percent * len(tokens):
+            return []
+        many = self.ends[at + 1] - self.ends[at]
+        places = np.arange(many.sum()) + np.repeat(self.ends[at] - np.cumsum(many) + many, many)
+        common = np.bincount(self.owner[places], minlength=len(self.nodes))
+        near = np.flatnonzero((100 * common >= percent * (len(tokens) + self.sizes - common)) & (self.roots != root))
+        return self.nodes[near[np.unique(self.roots[near], return_index=True)[1]]].tolist()
 
 
 def open_groups(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare queries with the groups they name: links ``a``, ``b``.
 
-    ``members`` and ``queries`` hold ``_group`` and ``_node``; queries also
-    ``_n``.  A group's queries are shared out over several tasks when they are
-    many, each with the group's members.  A query gives one link to a group at
-    most, which is enough as its members are of one component.
+    Both hold ``_group``, ``_node``, ``_n`` and the component ``_root`` so far.  A
+    group's queries are shared out over several tasks when they outweigh its
+    members, each with all members.  A query is linked with one member of each
+    other component, which is enough to join them.
     """
-    shares = queries.groupBy("_group").agg(F.ceil(F.sum("_n") / SHARE).cast("int").alias("_shares"))
-    asked = queries.join(shares, "_group").select(
-        "_group", F.pmod(F.xxhash64("_node"), F.col("_shares")).cast("int").alias("_share"), "_node", F.lit(1).alias("_role"))
-    there = members.join(shares, "_group").select(
-        "_group", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share"), "_node", F.lit(0).alias("_role"))
-    placed = stage(asked.unionByName(there), "group-queries")
+    weight = members.groupBy("_group").agg(F.greatest(F.sum("_n"), F.lit(SHARE)).alias("_weight"))
+    shares = (queries.groupBy("_group").agg(F.sum("_n").alias("_asked")).join(weight, "_group")
+              .select("_group", F.ceil(F.col("_asked") / F.col("_weight")).cast("int").alias("_shares")))
+    share = F.pmod(F.xxhash64("_node"), F.col("_shares")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+    placed = stage(queries.join(shares, "_group").select("_group", share.alias("_share"), F.lit(1).alias("_role"), "_node", "_root")
+                   .unionByName(members.join(shares, "_group").select(
+                       "_group", every.alias("_share"), F.lit(0).alias("_role"), "_node", "_root")), "group-queries")
     keys = ["_group", "_share"]
     filled = (placed.join(sets, "_node").repartition(*keys).sortWithinPartitions(*keys, "_role")
-              .select(*keys, "_role", "_node", "_set"))
+              .select(*keys, "_role", "_node", "_root", "_set"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, group, union = None, [], np.zeros(0, U64)
+        key, held, group = None, ([], [], []), None
         for batch in batches:
             links: list[tuple[int, int]] = []
-            for g, share, role, node, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for g, part, role, node, root, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != (g, part):
+                    key, held, group = (g, part), ([], [], []), None
                 tokens = np.frombuffer(data, U64)
-                if key != (g, share):
-                    key, group, union = (g, share), [], np.zeros(0, U64)
                 if role == 0:
-                    group.append((node, tokens))
-                    union = np.zeros(0, U64)
-                    continue
-                if not len(union) and group:
-                    union = group[0][1] if len(group) == 1 else np.unique(np.concatenate([t for _, t in group]))
-                if not len(union) or 100 * _held(tokens, union) < percent * len(tokens):
-                    continue
-                for other, held in group:
-                    common = _held(tokens, held)
-                    if 100 * common >= percent * (len(tokens) + len(held) - common):
-                        links.append((node, other))
-                        break
+                    for column, value in zip(held, (node, root, tokens)):
+                        column.append(value)
+                elif held[0]:
+                    group = group or _Group(*held)
+                    links += [(node, other) for other in group.links(root, tokens, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return filled.mapInArrow(run, "a long, b long")
@@ -163,20 +177,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = stage(nodes, "shingle-nodes")
     bands = known.where("_node is not null").select("_node", F.posexplode("_bands").alias("_i", "_key"))
     bands = bands.select(F.xxhash64("_i", "_key").alias("_band"), "_node")
-    shared = bands.groupBy("_band").agg(F.min("_node").alias("_first"), F.max("_node").alias("_last"))
-    shared = stage(shared.where("_first != _last").select("_band", "_first"), "shared-bands")
-    held = stage(bands.join(shared, "_band").distinct(), "band-nodes")
-
-    votes = held.where("_node != _first").groupBy("_node", "_first").agg(F.count(F.lit(1)).alias("_votes"))
-    best = votes.groupBy("_node").agg(F.max_by("_first", F.struct("_votes", "_first")).alias("_group"))
+    # Most bands have one node; a count of each tells which rows are worth moving.
     sizes = nodes.select("_node", "_n")
-    queries = stage(best.join(sizes, "_node"), "first-queries")
-    wanted = held.select("_node").distinct().join(nodes, "_node").select("_row")
-    sets = stage(_sets(docs, id_col, text_col, k, wanted), "shingle-sets")
-    alone = queries.select("_group", F.col("_group").alias("_node")).distinct()
+    often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
+    held = stage(may_contain(bands.distinct(), F.col("_band"), often).where("_maybe").select("_band", "_node"), "band-nodes")
+    crowd = stage(held.groupBy("_band").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1"), "band-sizes")
+    meeting = stage(held.join(crowd, "_band").groupBy("_node").agg(F.sum("_size").alias("_met")), "meetings")
+    middle = stage(held.join(meeting, "_node").groupBy("_band").agg(
+        F.max_by("_node", F.struct("_met", "_node")).alias("_middle")), "band-middles")
+    votes = held.join(middle, "_band").where("_node != _middle").groupBy("_node", "_middle").agg(F.count(F.lit(1)).alias("_votes"))
+    best = votes.groupBy("_node").agg(F.max_by("_middle", F.struct("_votes", "_middle")).alias("_group"))
+    queries = stage(best.join(sizes, "_node").withColumn("_root", F.col("_node")), "first-queries")
+    sets = stage(_sets(docs, id_col, text_col, k, meeting.join(nodes, "_node").select("_row")), "shingle-sets")
+    alone = queries.select(F.col("_group").alias("_node")).distinct().join(sizes, "_node").select(
+        F.col("_node").alias("_group"), "_node", "_n", F.col("_node").alias("_root"))
     links = stage(open_groups(alone, queries, sets, percent), "similar-links")
 
-    links = links.unionByName(_links_between(held, sizes, components(links), sets, percent))
+    links = links.unionByName(_links_between(held, meeting.join(sizes, "_node"), queries, components(links), sets, percent))
     roots = components(links).withColumnRenamed("id", "_node")
     joined = nodes.select("_node", "_least").join(roots, "_node").groupBy("root").agg(F.min("_least").alias("_all"))
     lowest = stage(nodes.join(roots, "_node", "left").join(joined, "root", "left")
@@ -185,19 +202,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col("_id").alias(id_col), F.col("_n").alias("n_shingles"), F.coalesce("_lowest", "_id").alias("component_id"))
 
 
-def _links_between(held: DataFrame, sizes: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_between(held: DataFrame, nodes: DataFrame, first: DataFrame, roots: DataFrame, sets: DataFrame,
+                   percent: int) -> DataFrame:
     """Links between different components that still share a band."""
-    roots = roots.select(F.col("id").alias("_node"), F.col("root").alias("_root"))
-    own = held.select("_node").distinct().join(roots, "_node", "left").select(
-        "_node", F.coalesce("_root", "_node").alias("_root"))
-    members = own.groupBy("_root").agg(F.count(F.lit(1)).alias("_members"))
-    block = F.pmod(F.xxhash64("_node"), F.ceil(F.col("_members") / GROUP)).cast("int")
-    placed = stage(own.join(members, "_root").join(sizes, "_node").select(
-        "_node", "_n", "_root", "_members", F.xxhash64("_root", block).alias("_group")), "group-members")
-    there = held.select("_band", "_node").join(placed, "_node")
-    mixed = there.groupBy("_band").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high"))
-    open_bands = stage(there.join(mixed.where("_low != _high").select("_band"), "_band"), "open-bands")
-    groups = open_bands.select("_band", "_group", F.struct("_members", "_root").alias("_rank")).distinct()
-    asking = open_bands.select("_band", "_node", "_n", F.struct("_members", "_root").alias("_own"))
-    queries = stage(asking.join(groups, "_band").where("_own < _rank").select("_group", "_node", "_n").distinct(), "queries")
-    return open_groups(placed.select("_group", "_node"), queries, sets, percent)
+    roots = roots.select(F.col("id").alias("_node"), F.col("root").alias("_found"))
+    own = stage(nodes.join(first.select("_node", "_group"), "_node", "left").join(roots, "_node", "left").select(
+        "_node", "_n", F.coalesce("_group", "_node").alias("_middle"), F.coalesce("_found", "_node").alias("_root")), "node-roots")
+    blocks = stage(own.groupBy("_middle").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("_blocks")), "group-blocks")
+    placed = stage(own.join(blocks, "_middle").select(
+        "_node", "_n", "_root", F.xxhash64("_middle", F.pmod(F.xxhash64("_node"), F.col("_blocks"))).alias("_group")), "group-members")
+    there = stage(held.join(placed, "_node"), "band-groups")
+    mixed = (there.groupBy("_band").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high"),
+                                        F.collect_set("_group").alias("_groups"))
+             .where("_low != _high").select("_band", "_groups"))
+    # Of two groups, the nodes of the lower one ask.
+    asked = F.array_distinct(F.flatten(F.collect_set("_groups")))
+    queries = (there.join(stage(mixed, "open-bands"), "_band").groupBy("_node", "_n", "_root", F.col("_group").alias("_own"))
+               .agg(asked.alias("_groups")).select("_node", "_n", "_root", "_own", F.explode("_groups").alias("_group"))
+               .where("_group >= _own").select("_group", "_node", "_n", "_root"))
+    return open_groups(placed, stage(queries, "group-asks"), sets, percent)
