@@ -1,12 +1,12 @@
 """Removal of repeated and nearly repeated lines, in DataFrame operations only.
 
 Equal lines share a hash.  Nearly equal ones are found by MinHash over shingles
-of nine characters: signatures of 28 minima, 14 overlapping bands of four, an
+of nine characters: signatures of 20 minima, ten overlapping bands of four, an
 exact Jaccard comparison of the full shingle sets, and a distributed union-find.
 Of each component the first line, by document id and position, stays.
 
 A signature is built from the shingles at positions that the text itself
-selects, about every other one; equal passages select equal positions.  The exact
+selects, about one in four; equal passages select equal positions.  The exact
 comparison uses all shingles.  Line texts are only moved for candidate pairs.
 """
 
@@ -22,8 +22,8 @@ from ledgerlens.session import stage
 SHINGLE = 9
 SIMILARITY = 0.8
 #: Signature positions of each band: the columns and the diagonals of a grid of
-#: 4 x 7 positions.  Two bands share one position at most.
-BANDS = [[7 * row + (column + slant * row) % 7 for row in range(4)] for slant in (0, 1) for column in range(7)]
+#: 4 x 5 positions.  Two bands share one position at most.
+BANDS = [[5 * row + (column + slant * row) % 5 for row in range(4)] for slant in (0, 1) for column in range(5)]
 #: Longest run of positions that is unfolded at once.
 BLOCK = 4096
 
@@ -55,10 +55,10 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
                       last.cast("int").alias("_last")))
     places = blocks.select("_h", "_b", F.explode(
         F.sequence("_from", F.least(F.col("_last"), F.col("_from") + BLOCK - 1))).alias("_i"))
-    chosen = places.where(_shingle(F.col("_i"), 2).bitwiseAND(F.lit(1)) == 0)
+    chosen = places.where(_shingle(F.col("_i"), 5).bitwiseAND(F.lit(3)) == 0)
     value = chosen.select("_h", _shingle(F.col("_i")).bitwiseAND(F.lit(0x7FFFFFFF)).alias("_x"))
     # A product of two 31-bit numbers doesn't overflow, and its middle bits are well mixed.
-    factors = [int(c) & 0x7FFFFFFF | 1 for c in constants(28, 3)]
+    factors = [int(c) & 0x7FFFFFFF | 1 for c in constants(20, 3)]
     minima = value.groupBy("_h").agg(*[
         F.min(F.shiftright(F.col("_x") * F.lit(f), 16).bitwiseAND(F.lit(0x7FFFFFFF))).alias(f"_m{j}")
         for j, f in enumerate(factors)])
@@ -69,26 +69,28 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
 def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between similar different lines: hashes ``a`` and ``b``.
 
-    In each band, lines are linked with the one of smallest hash, so a group of
-    thousands gives thousands of links, not millions.
+    In each band, lines are compared with one of them, so a group of thousands gives
+    thousands of links, not millions.  The band itself decides which one, so a line
+    that is unlike one partner meets others elsewhere.
     """
     signed = stage(signatures(docs, text_col), "line-signatures")
     bands = signed.select("_h", F.explode("_bands").alias("_band"))
-    shared = stage(bands.groupBy("_band").agg(F.min("_h").alias("_first"), F.max("_h").alias("_last"))
-                   .where("_first != _last").select("_band", "_first"), "line-bands")
-    pairs = stage(bands.join(shared, "_band").where("_h != _first").select("_h", "_first").distinct(), "line-pairs")
+    # Most bands have one line; a count of each tells which rows are worth moving.
+    often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
+    bands = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_h", "_band"), "line-bands")
+    mixed = F.min(F.col("_h").bitwiseXOR(F.col("_band"))).bitwiseXOR(F.col("_band"))
+    first = stage(bands.groupBy("_band").agg(mixed.alias("_first")), "first-lines")
+    pairs = stage(bands.join(first, "_band").where("_h != _first").select("_h", "_first").distinct(), "line-pairs")
 
     wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_first")).alias("_h")), "_h")
-    texts = (may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
-             .groupBy("_h").agg(F.first("_line").alias("_line")))
-    places = F.sequence(F.lit(1), (F.octet_length("_b") / 2 - (SHINGLE - 1)).cast("int"))
-    sets = stage(texts.select("_h", _utf16("_line").alias("_b"))
-                 .select("_h", F.array_distinct(F.transform(places, lambda at: _shingle(at))).alias("_set")), "line-shingles")
-    both = (pairs.join(sets, "_h")
-            .join(sets.select(F.col("_h").alias("_first"), F.col("_set").alias("_other")), "_first"))
-    common = F.size(F.array_intersect("_set", "_other"))
-    return (both.withColumn("_common", common)
-            .where(F.col("_common") >= similarity * (F.size("_set") + F.size("_other") - F.col("_common")))
+    texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
+                  .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
+    both = (pairs.join(texts, "_h")
+            .join(texts.select(F.col("_h").alias("_first"), F.col("_line").alias("_other")), "_first"))
+    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+    sets = both.select("_h", "_first", shingles("_line").alias("_set"), shingles("_other").alias("_rest"))
+    common = F.size(F.array_intersect("_set", "_rest"))
+    return (sets.where(common >= similarity * (F.size("_set") + F.size("_rest") - common))
             .select(F.col("_h").alias("a"), F.col("_first").alias("b")))
 
 
@@ -105,16 +107,27 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = docs.drop("lines_removed")
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     links = stage(components(similar_lines(docs, text_col, similarity)), "line-groups")
-    found = _lines(docs, text_col, F.col(id_col).alias("_id"), row.alias("_row")).drop("_line")
+    found = _lines(docs, text_col, F.col(id_col).alias("_id"), row.alias("__row")).drop("_line")
     group = F.coalesce("root", "_h")
     kept = (found.join(links.withColumnRenamed("id", "_h"), "_h", "left")
-            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "_row", "_pos")).alias("_keep"))
-            .groupBy("_keep._row").agg(F.sort_array(F.collect_list("_keep._pos")).alias("_kept")))
+            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "__row", "_pos")).alias("_keep"))
+            .groupBy("_keep.__row").agg(F.sort_array(F.collect_list("_keep._pos")).alias("_kept")))
+    kept = stage(kept, "kept-lines")
+    # Texts that lose no line stay where they are.
+    lines = found.groupBy("__row", "_id").agg(F.count_distinct("_pos").alias("_all")).drop("_id")
+    losing = lines.join(kept, "__row", "left").where("_all > coalesce(size(_kept), 0)")
+    marked = may_contain(docs.withColumn("__row", row), F.col("__row"), bitmap_of(losing, "__row"), name="_loses")
+    whole = marked.where("not _loses").withColumn("lines_removed", F.lit(0)).select(*_quoted(docs), "lines_removed")
     before = F.expr("""flatten(transform(_kept, (p, j) -> concat(
         array_repeat(false, p - if(j = 0, 0, _kept[j - 1] + 1)), array(true))))""")
-    joined = (docs.withColumn("_row", row).join(kept, "_row", "left")
+    joined = (marked.where("_loses").join(kept, "__row", "left")
               .withColumn("_flags", before).withColumn("_lines", F.split(text_col, "\n")))
     left = F.filter("_lines", lambda line, i: ~_comparable(line) | F.coalesce(F.get("_flags", i), F.lit(False)))
-    return joined.withColumn("_left", left).select(
+    cut = joined.withColumn("_left", left).select(
         *[F.array_join("_left", "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).alias("lines_removed"))
+    return whole.unionByName(cut)
+
+
+def _quoted(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
