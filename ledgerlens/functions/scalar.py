@@ -101,6 +101,16 @@ def round_score(c, digits: int = 5) -> Column:
     return F.round(_col(c), digits)
 
 
+def is_one_json_object(text: str) -> Column:
+    """Whether the whole of ``text`` is one JSON object; false when it is cut short,
+    or other text or a second object follows it.  Null text gives false."""
+    # Spark's JSON functions stop reading when the first value is closed.  Inside an array
+    # and inside an object, text that follows can't close both.
+    in_array = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), F.col(text), F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def first_address(addresses) -> Column:
     """First entry of an address list; 'n/a' when the list is null or empty."""
     return F.coalesce(F.get(_col(addresses), 0), F.lit(NA))

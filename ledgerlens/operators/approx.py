@@ -39,51 +39,20 @@ def approx_value_quantiles(receipts: DataFrame, quantiles=QUANTILES,
                         F.col("value").cast(MONEY).alias("value"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over the ``address`` column.
-
-    Keeps at most ``counters`` addresses; every kept count undercounts its
-    address by at most (rows of the partition) / (counters + 1), and an
-    address missing from the summary occurs at most that often.  One more
-    row, with a null address, carries the partition's row count.
-    """
-    import pandas as pd
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch["address"].value_counts(), fill_value=0)
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        summary = pd.DataFrame({"address": counts.index.astype(str),
-                                "count": counts.to_numpy(dtype="int64")})
-        total = pd.DataFrame({"address": [None], "count": [rows]})
-        yield pd.concat([summary, total], ignore_index=True)
-
-    return summarise
-
-
 def approx_top_receivers(receipts: DataFrame, share: float = 0.005,
-                         counters: int = 1000) -> DataFrame:
+                         tracked: int = 10_000) -> DataFrame:
     """Addresses receiving at least ``share`` of all receipts ('n/a' left
     out), with estimated counts.
 
-    Each partition condenses its addresses into a Misra-Gries summary of at
-    most ``counters`` entries (pandas inside the task), so the shuffle carries
-    at most ``counters`` rows per partition however many addresses there are.
-    Summing the summaries undercounts any address by at most N / (counters + 1)
-    (0.1% of the receipts with the default), never overcounts; reporting at
-    ``share`` of N therefore keeps every address above 1% and none below
-    0.25%.  The summaries (with each partition's row count) are small; they
-    are checkpointed once and N is read from them, so the receipts are
-    computed a single time.
+    One sketch of at most ``tracked`` addresses per task, merged into one row, so
+    the work left after the scan is the same however many addresses there are.
+    Estimates are off by less than a thousandth of all receipts with the default;
+    reporting at ``share`` keeps every address above 1% and none below 0.25%.
     """
-    real = receipts.filter(F.col("address") != F.lit(NA)).select("address")
-    summaries = real.mapInPandas(_misra_gries(counters), "address string, count long")
-    summed = summaries.groupBy("address").agg(F.sum("count").alias("est_count")).checkpoint(eager=True)
-    n = summed.filter(F.col("address").isNull()).first()
-    n = n["est_count"] if n else 0
-    return summed.filter(F.col("address").isNotNull() & (F.col("est_count") >= F.lit(n * share)))
+    real = receipts.filter(F.col("address") != F.lit(NA))
+    most = int(1 / share) + 1
+    sketch = real.agg(F.count(F.lit(1)).alias("n"),
+                      F.expr(f"approx_top_k(address, {2 * most}, {tracked})").alias("top"))
+    found = sketch.select("n", F.explode("top").alias("t"))
+    return found.filter(F.col("t.count") >= F.col("n") * share).select(
+        F.col("t.item").alias("address"), F.col("t.count").alias("est_count"))

@@ -89,6 +89,20 @@ def transfers(ledger: DataFrame) -> DataFrame:
     return pair_transfers(resolve_senders(explode_inputs(ledger), outputs), outputs)
 
 
+def incoming_totals(ledger: DataFrame) -> DataFrame:
+    """Incoming edges and value per receiver: ``address, in_degree, value``.
+
+    Every output is paid once by each input of its transaction, so it counts as
+    often as there are inputs.  The pairs themselves are not needed: one pass over
+    the ledger and no join give the same totals as the transfers.
+    """
+    inputs = F.size("vin")
+    outs = ledger.filter(inputs > 0).select(inputs.alias("n"), F.explode("vout").alias("out")).select(
+        "n", first_address(F.col("out.addresses")).alias("address"), F.col("out.value").alias("value"))
+    return outs.groupBy("address").agg(
+        F.sum("n").alias("in_degree"), F.sum(F.col("value") * F.col("n").cast("decimal(10,0)")).cast("decimal(30,8)").alias("value"))
+
+
 def receipts(ledger: DataFrame) -> DataFrame:
     """Every output of the ledger as a receipt; nothing is filtered."""
     return explode_outputs(ledger)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.operators.stats import turnover
+from ledgerlens.session import stage
 
 
 @dataclass(frozen=True)
@@ -91,11 +92,13 @@ def top_edges(edges: DataFrame, k: int = 10) -> DataFrame:
 def edge_weights(edges: DataFrame, with_degree: bool = False) -> DataFrame:
     """Every edge with ``weight = 1 / out_degree(src)``.
 
-    The degrees are aggregated first (one row per sender) and joined back on
-    ``src``; a sender with a very large out-degree is a skewed join key, which
-    AQE splits across tasks.
+    The degrees are aggregated first (one row per sender), written to the
+    checkpoint folder and joined back on ``src``.  As a stored table the degree
+    side has no grouping that the join must keep, so Spark can split the
+    partition of a sender with a very large out-degree.
     """
-    joined = edges.join(out_degrees(edges).withColumnRenamed("id", "src"), "src")
+    degrees = stage(out_degrees(edges).withColumnRenamed("id", "src"), "out_degrees")
+    joined = edges.join(degrees, "src")
     cols = [F.col("src"), F.col("dst"), F.col("value"),
             (F.lit(1.0) / F.col("out_degree")).alias("weight")]
     if with_degree:

@@ -42,9 +42,13 @@ class PageRankNotConverged(RuntimeError):
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
-    """Parallel edges collapsed to ``(src, dst, weight)``; weights of a source sum to 1."""
-    per_pair = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    """Parallel edges collapsed to ``(src, dst, weight)``; weights of a source sum to 1.
+
+    Both sides of the join are stored tables, so Spark can split the partition of a
+    sender with very many receivers.
+    """
+    per_pair = stage(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "edge_pairs")
+    out_deg = stage(per_pair.groupBy("src").agg(F.sum("n").alias("deg")), "out_degrees")
     return per_pair.join(out_deg, "src").select(
         "src", "dst", (F.col("n").cast("double") / F.col("deg")).alias("weight"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlens.functions.scalar import is_one_json_object
 from ledgerlens.operators.dedupe import latest_per_key
 from ledgerlens.operators.ingest import ingest_transactions
 from ledgerlens.schemas import KEYED_REFINED, MONEY, NA
@@ -54,10 +55,11 @@ def refine_transactions(raw: DataFrame) -> DataFrame:
 
 
 def parse_shard_lines(shards: DataFrame) -> DataFrame:
-    """Decode each shard line; ``records`` is null when the body is not a JSON
+    """Decode each shard line; ``records`` is null unless the whole body is one JSON
     object of refined records.  Repeated keys within a line are all kept, in
     the order they are written."""
-    return shards.select("shard", "line", F.from_json("body", KEYED_REFINED).alias("records"))
+    records = F.when(is_one_json_object("body"), F.from_json("body", KEYED_REFINED))
+    return shards.select("shard", "line", records.alias("records"))
 
 
 def shard_records(shards: DataFrame) -> DataFrame:

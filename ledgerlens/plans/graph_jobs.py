@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.scalar import round_score, significant
-from ledgerlens.operators import graph, pagerank as pr
+from ledgerlens.operators import flows, graph, pagerank as pr
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans import inputs
 from ledgerlens.session import stage
@@ -26,7 +26,7 @@ def build_graph_files(spark: SparkSession, root: str, out: str | None = None) ->
 
 def in_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Incoming payment edges per address."""
-    return graph.in_degrees(inputs.edges(spark, root))
+    return flows.incoming_totals(inputs.ledger(spark, root)).select(F.col("address").alias("id"), "in_degree")
 
 
 def out_degrees(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def out_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 def top_in_degree(spark: SparkSession, root: str) -> DataFrame:
     """The ten addresses with the most incoming edges."""
-    return graph.top_in_degree(inputs.edges(spark, root))
+    return top_k(in_degrees(spark, root), [F.col("in_degree").desc(), F.col("id").asc()])
 
 
 def top_out_degree(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def top_out_degree(spark: SparkSession, root: str) -> DataFrame:
 
 def in_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent in-degrees and how many addresses have each."""
-    return graph.in_degree_distribution(inputs.edges(spark, root))
+    return graph.degree_distribution(in_degrees(spark, root), "in_degree")
 
 
 def out_degree_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -129,7 +129,7 @@ def outflow(spark: SparkSession, root: str) -> DataFrame:
 
 def inflow(spark: SparkSession, root: str) -> DataFrame:
     """Total transfer value received per receiver address, 'n/a' included."""
-    return stats.inflow(inputs.transfers(spark, root))
+    return flows.incoming_totals(inputs.ledger(spark, root)).select("address", "value")
 
 
 def split_roles(spark: SparkSession, root: str) -> DataFrame:

@@ -104,6 +104,13 @@ class BucketedStage:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any storage that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet files under ``path`` read with a declared schema; an empty
     DataFrame of that schema when nothing has been written there yet (a log

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ledgerlens.functions.scalar import html_unescape, url_method
+from ledgerlens.functions.scalar import html_unescape, is_one_json_object, url_method
 from ledgerlens.operators.dedupe import latest_per_key
 from ledgerlens.schemas import MONEY
 
-PRE_PATTERN = r"(?s)<pre(?:\s[^>]*)?>(.*?)</pre>"
+PRE_PATTERN = r"(?is)<pre(?:\s[^>]*)?>(.*?)</pre>"
 
 OK = "ok"
 ERROR = "error"
@@ -37,10 +37,9 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     JSON text for any other value.
     """
     p = page_payload(pages)
-    is_object = F.json_object_keys("payload").isNotNull()
     error = F.get_json_object("payload", "$.error")
     error_is_object = F.json_object_keys(error).isNotNull()
-    status = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(UNPARSED))
+    status = (F.when(~is_one_json_object("payload"), F.lit(UNPARSED))
               .when(F.coalesce(error_is_object, F.lit(False)), F.lit(ERROR))
               .otherwise(F.lit(OK)))
     result = F.when(status == OK, F.get_json_object("payload", "$.result"))
