@@ -9,7 +9,10 @@ a sequence, and only the very last sequence can need padding.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ LENGTH = 2048
 DIMENSIONS, BITS, HASHED = 3, 16, 256
 #: Most words whose tokens a worker remembers.
 REMEMBERED = 400_000
+#: Latin letters, then punctuation other than an apostrophe.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=-@\[-`{-~]*)")
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -51,9 +56,10 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that never join characters across a space or line feed, as
-    those that end every word with a marker.  Words are encoded once and then
-    remembered; the ids are the same as for the whole text.
+    For tokenizers that never join characters across a space or line feed, nor letters
+    with punctuation, as those that end every word with a marker.  Words are encoded
+    once and then remembered; the ids are the same as for the whole text.  Words of
+    Latin letters go straight to the tokenizer's vocabulary model.
     """
 
     def __init__(self, path: str):
@@ -67,13 +73,37 @@ class WordTokenizer:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
         known = self.known
-        return [b"".join([known[w] for w in ws]) for ws in split]
+        new = set().union(*split) - known.keys()
+        parted = {w: m.groups() for w in new if (m := LETTERS.fullmatch(w))}
+        parts = {part for pair in parted.values() for part in pair} - known.keys()
+        self._learn_letters([w for w in parts if w.isalpha() and w.isascii()])
+        self._learn_letters([w for w in parts if w.isalpha() and not w.isascii()])
+        self._learn([*(new - parted.keys()), *(w for w in parts if not w.isalpha())])
+        known.update({w: known[letters] + known[rest] for w, (letters, rest) in parted.items()})
+        return [b"".join(map(known.__getitem__, ws)) for ws in split]
+
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            part = words[i:i + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        if not words:
+            return
+        tokenize = self.tokenizer.model.tokenize
+        text = self.tokenizer.normalizer.normalize_str(" ".join(words))
+        # Only characters beyond ASCII are spelled differently in the vocabulary.
+        normal = text.split(" ") if text.isascii() else [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        ids = {w: array("I", [t.id for t in tokenize(w)]).tobytes() for w in set(normal)}
+        self.known.update(zip(words, map(ids.__getitem__, normal)))
+
+
+@lru_cache(maxsize=1)
+def _word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def _curve_key(documents: list[np.ndarray]) -> np.ndarray:
@@ -93,7 +123,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _word_tokenizer(tokenizer)
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)

@@ -4,7 +4,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.packing import hilbert_key, pack
+from ledgerlens.llm.packing import WordTokenizer, hilbert_key, pack
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -30,3 +30,10 @@ def test_every_token_has_one_place(docs):
             whole = b""
     assert sorted(texts) == expected
     assert pack(docs.limit(0), PATH).count() == 0
+
+
+def test_words_have_the_ids_of_the_whole_text():
+    texts = ["It's DON'T a<|endoftext|>b x<y abc,'s", "a.b c-d _x_ (y) q!?\n[z]{w}~ 12ab", "Éa été, ÜBER ß ñ. İx café 中文字", "\ta\rb\x1cc  d", ""]
+    tokenizer = Tokenizer.from_file(PATH)
+    assert WordTokenizer(PATH).encode(texts) == [
+        np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
