@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -183,6 +184,12 @@ class PieceLattice:
         return b"".join([self.text[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
 
 
+@lru_cache(maxsize=1)
+def _lattice(path: str, sharpness: float = 1.0) -> PieceLattice:
+    """The model of this worker process, read once for all its tasks."""
+    return PieceLattice(path, sharpness)
+
+
 def _runs(texts: list[str]) -> Iterator[tuple[int, int]]:
     first, total = 0, 0
     for i, t in enumerate(texts):
@@ -205,7 +212,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     source = docs.select(F.col(id_col), F.col(text_col), F.xxhash64(F.lit(seed), F.col(id_col)).alias("_seed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model, sharpness)
+        lattice = _lattice(model, sharpness)
         for batch in batches:
             texts, seeds = batch.column(1).to_pylist(), batch.column(2).to_numpy()
             for first, end in _runs([t or "" for t in texts]):
@@ -224,7 +231,7 @@ def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFr
     place = encoded.columns.index(pieces_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model)
+        lattice = _lattice(model, 1.0)
         for batch in batches:
             texts = [None if p is None else lattice.decode(p) for p in batch.column(place).to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
