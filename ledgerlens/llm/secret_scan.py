@@ -29,7 +29,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Encoded runs worth decoding: tokens of three parts, PEM bodies, base64 and hex.
 TOKEN = re.compile(r"(?<![\w.-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*", re.A)
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([^-]*)-----END \1PRIVATE KEY-----")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[^-]|-(?!----))*)-----END \1PRIVATE KEY-----")
+#: Line breaks as strings in JSON or source code write them, and header lines of PEM bodies.
+ESCAPED_BREAK = re.compile(r"\\+(?:[nrt]|u000[ad])", re.I)
+HEADER = re.compile(r"(?:Proc-Type|DEK-Info): *\S+|^[ \t]*(?!Proc-Type|DEK-Info)[\w-]+:.*$", re.M)
+#: Object identifiers of encryption with a password, from PKCS #5 and PKCS #12.
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 
 
@@ -69,11 +74,14 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a DER private key: RSA numbers, an EC key, or a wrapped key
-    that names its algorithm."""
+    that names its algorithm, or how a password encrypts it."""
     outer = _fields(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = _fields(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        named = _fields(inner[0][1])
+        return bool(named) and named[0][0] == 0x06 and named[0][1].startswith(PASSWORD_BASED)
     if not inner or inner[0][0] != 0x02 or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner]
@@ -114,6 +122,16 @@ def _kind_of(run: str) -> str | None:
     return None
 
 
+def _kind_of_pem(body: str) -> str | None:
+    """The kind of key between BEGIN and END marks.  A body that its header calls
+    encrypted has no structure to check, so there it only has to be base64."""
+    body = ESCAPED_BREAK.sub("\n", body).replace("\\", "")
+    run = HEADER.sub("", body)
+    if "DEK-Info:" in body:
+        return "key" if any(_decoded(run)) else None
+    return _kind_of(run)
+
+
 def find_secrets(text: str) -> list[Span]:
     """Spans (kind, start, end) in characters, by start, then by kind as in ``KINDS``."""
     spans = []
@@ -126,7 +144,7 @@ def find_secrets(text: str) -> list[Span]:
     if "eyJ" in text:
         spans += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     if "PRIVATE KEY-----" in text:
-        spans += [(kind, *m.span()) for m in PEM.finditer(text) if (kind := _kind_of(m[2]))]
+        spans += [(kind, *m.span()) for m in PEM.finditer(text) if (kind := _kind_of_pem(m[2]))]
     spans += [(kind, *m.span()) for m in ENCODED.finditer(text) if (kind := _kind_of(m[0]))]
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
