@@ -16,15 +16,23 @@ from ledgerlens.session import stage
 from ledgerlens.sources.tables import table_path
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``verdicts``; null ids match each other."""
-    wanted = verdicts.select(F.col("doc_id").alias("_wanted")).distinct()
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which only rows that are equal as a whole share.
+    Keys are in the order of ``doc_id``, missing ids last."""
+    missing = [F.col(c).isNull() for c in docs.columns]
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id",
+                                               F.xxhash64(*docs.columns, *missing).alias("hash")))
+
+
+def _keep(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``verdicts``."""
+    return keyed.join(verdicts.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _keep(docs, quality.score(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _keep(keyed, quality.score(keyed, "row_key").where("kept")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,9 +42,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave one document of every group of similar ones, that with the smallest id."""
-    found = ngram_join.similar_documents(docs)
-    return _keep(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Leave one row of every group of similar documents, that with the smallest id.
+    Of rows that are repeated as a whole, one stays."""
+    keyed = _keyed(docs)
+    found = ngram_join.similar_documents(keyed, "row_key")
+    return _keep(keyed, found.where("row_key = component_id")).dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
