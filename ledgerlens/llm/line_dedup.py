@@ -5,9 +5,8 @@ of nine characters: signatures of 20 minima, ten overlapping bands of four, an
 exact Jaccard comparison of the full shingle sets, and a distributed union-find.
 Of each component the first line, by document id and position, stays.
 
-A signature is built from the shingles at positions that the text itself
-selects, about one in four; equal passages select equal positions.  The exact
-comparison uses all shingles.  Line texts are only moved for candidate pairs.
+Signatures and comparisons use all shingles, so short and repetitive lines are found
+like others.  Line texts are only moved for candidate pairs.
 """
 
 from __future__ import annotations
@@ -24,17 +23,17 @@ SIMILARITY = 0.8
 #: Signature positions of each band: the columns and the diagonals of a grid of
 #: 4 x 5 positions.  Two bands share one position at most.
 BANDS = [[5 * row + (column + slant * row) % 5 for row in range(4)] for slant in (0, 1) for column in range(5)]
-#: Longest run of positions that is unfolded at once.
-BLOCK = 4096
+#: Shingles in a part of a long line, and those that one row takes on together.
+BLOCK, STEP = 512, 8
 
 
 def _utf16(line: str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def _shingle(at: Column, length: int = SHINGLE) -> Column:
-    """Hash of the ``length`` characters from position ``at`` of the UTF-16 bytes ``_b``."""
-    return F.xxhash64(F.substring(F.col("_b"), 2 * at - 1, F.lit(2 * length)))
+def _shingle(at: Column) -> Column:
+    """Hash of the shingle at position ``at`` of the UTF-16 bytes ``_b``."""
+    return F.xxhash64(F.substring(F.col("_b"), 2 * at - 1, F.lit(2 * SHINGLE)))
 
 
 def _lines(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
@@ -49,19 +48,21 @@ def _comparable(line: Column) -> Column:
 
 def signatures(docs: DataFrame, text_col: str) -> DataFrame:
     """Band keys of every distinct line: ``_h`` and the array ``_bands``."""
-    last = F.octet_length("_b") / 2 - (SHINGLE - 1)
-    blocks = (_lines(docs, text_col).select("_h", _utf16("_line").alias("_b"))
-              .select("_h", "_b", F.explode(F.sequence(F.lit(1), last.cast("int"), F.lit(BLOCK))).alias("_from"),
-                      last.cast("int").alias("_last")))
-    places = blocks.select("_h", "_b", F.explode(
-        F.sequence("_from", F.least(F.col("_last"), F.col("_from") + BLOCK - 1))).alias("_i"))
-    chosen = places.where(_shingle(F.col("_i"), 5).bitwiseAND(F.lit(3)) == 0)
-    value = chosen.select("_h", _shingle(F.col("_i")).bitwiseAND(F.lit(0x7FFFFFFF)).alias("_x"))
+    last = (F.octet_length("_b") / 2 - (SHINGLE - 1)).cast("int")
+    starts = lambda step: F.explode(F.sequence(F.lit(1), last, F.lit(step)))
+    cut = lambda count: F.substring(F.col("_b"), 2 * F.col("_at") - 1, F.lit(2 * (count + SHINGLE - 1))).alias("_b")
+    # Long lines are cut twice, as each row that unfolds from a line copies it.
+    parts = _lines(docs, text_col).select("_h", _utf16("_line").alias("_b"))
+    for step in (BLOCK, STEP):
+        parts = parts.select("_h", "_b", starts(step).alias("_at")).select("_h", cut(step))
+    # The last part may be shorter; its last shingle then counts several times.
+    values = parts.select("_h", *[_shingle(F.least(F.lit(i + 1), last)).bitwiseAND(F.lit(0x7FFFFFFF)).alias(f"_x{i}")
+                                  for i in range(STEP)])
     # A product of two 31-bit numbers doesn't overflow, and its middle bits are well mixed.
+    mixed = lambda i, f: F.shiftright(F.col(f"_x{i}") * F.lit(f), 16).bitwiseAND(F.lit(0x7FFFFFFF))
     factors = [int(c) & 0x7FFFFFFF | 1 for c in constants(20, 3)]
-    minima = value.groupBy("_h").agg(*[
-        F.min(F.shiftright(F.col("_x") * F.lit(f), 16).bitwiseAND(F.lit(0x7FFFFFFF))).alias(f"_m{j}")
-        for j, f in enumerate(factors)])
+    minima = values.groupBy("_h").agg(*[
+        F.min(F.least(*[mixed(i, f) for i in range(STEP)])).alias(f"_m{j}") for j, f in enumerate(factors)])
     return minima.select("_h", F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
                                          for n, band in enumerate(BANDS)]).alias("_bands"))
 

@@ -38,6 +38,30 @@ def test_links_are_right_and_nearly_complete(spark):
     assert len(true) > 150 and sum(b in part[a] for a, b in true) >= 0.97 * len(true)
 
 
+def parts_of(links):
+    part = {}
+    for a, b in links:
+        whole = part.get(a, {a}) | part.get(b, {b})
+        part.update(dict.fromkeys(whole, whole))
+    return part
+
+
+def linked(spark, lines):
+    """Lines by the component that the links found between them give."""
+    found = similar_lines(spark.createDataFrame([("\n".join(lines),)], "text string"), "text")
+    hashed = spark.createDataFrame([(x,) for x in set(lines)], "line string").select("line", F.xxhash64("line").alias("h"))
+    text = {r.h: r.line for r in hashed.collect()}
+    return parts_of([(text[r.a], text[r.b]) for r in found.collect()])
+
+
+def test_short_and_repetitive_lines_are_linked(spark):
+    rules = [c * n for c in "-=*#~_.+" for n in (9, 12, 40, 700)]
+    short = [(line, line + "!") for line in {prose(9, i).replace(" ", "")[:12 + i % 5] for i in range(200)}]
+    part = linked(spark, rules + [x for pair in short for x in pair])
+    assert all(part.get(rule) == {x for x in rules if x[0] == rule[0]} for rule in rules)
+    assert sum(b in part.get(a, ()) for a, b in short) >= 0.97 * len(short)
+
+
 def test_odd_rows_keep_their_columns(docs):
     got = dedup_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
