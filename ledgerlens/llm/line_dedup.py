@@ -70,29 +70,76 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
 def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between similar different lines: hashes ``a`` and ``b``.
 
-    In each band, lines are compared with one of them, so a group of thousands gives
-    thousands of links, not millions.  The band itself decides which one, so a line
-    that is unlike one partner meets others elsewhere.
+    First, the lines of each band are compared with one of them, so a group of
+    thousands gives thousands of links, not millions.  Where a band still holds
+    lines of different components, these are compared with one line of each other
+    component, and then with all lines of the others, so that every two lines that
+    share a band have been compared or are joined through others.
     """
     signed = stage(signatures(docs, text_col), "line-signatures")
     bands = signed.select("_h", F.explode("_bands").alias("_band"))
     # Most bands have one line; a count of each tells which rows are worth moving.
     often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
     bands = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_h", "_band"), "line-bands")
-    mixed = F.min(F.col("_h").bitwiseXOR(F.col("_band"))).bitwiseXOR(F.col("_band"))
-    first = stage(bands.groupBy("_band").agg(mixed.alias("_first")), "first-lines")
-    pairs = stage(bands.join(first, "_band").where("_h != _first").select("_h", "_first").distinct(), "line-pairs")
-
-    wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_first")).alias("_h")), "_h")
+    first = stage(bands.groupBy("_band").agg(_any_line().alias("_other")), "first-lines")
+    tested = stage(_pairs(bands.join(first, "_band").where("_h != _other")), "line-pairs")
+    links = stage(_compare(docs, text_col, tested, similarity), "similar-lines")
+    roots = components(links)
+    for every in (False, True):
+        pairs = stage(_pairs(_apart(bands, roots, every)).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
+        more = stage(_compare(docs, text_col, pairs, similarity), "similar-lines")
+        tested, links = tested.unionByName(pairs), links.unionByName(more)
+        if not every and not more.isEmpty():
+            roots = components(links)
+    return links
+
+
+def _any_line() -> Column:
+    """One line of a group of rows; the band decides which, so it differs between bands."""
+    return F.min(F.col("_h").bitwiseXOR(F.col("_band"))).bitwiseXOR(F.first("_band"))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("_h", "_other").alias("_h"), F.greatest("_h", "_other").alias("_other")).distinct()
+
+
+def _apart(bands: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
+    """Lines ``_h`` and ``_other`` that share a band but no component.  ``_other`` is
+    every line of another component, or one for each component and band."""
+    there = stage(bands.join(roots.withColumnRenamed("id", "_h"), "_h", "left")
+                  .select("_band", "_h", F.coalesce("root", "_h").alias("_root")), "band-lines")
+    parts = stage(there.groupBy("_band", "_root").agg(F.count(F.lit(1)).alias("_n"), _any_line().alias("_other")), "band-components")
+    # The lines of a band's largest component needn't ask: the others ask them.
+    mixed = stage(parts.groupBy("_band").agg(F.max_by("_root", F.struct("_n", "_root")).alias("_main"),
+                                             F.count(F.lit(1)).alias("_parts")).where("_parts > 1"), "open-bands")
+    asking = stage(there.join(mixed, "_band").where("_root != _main").select("_band", "_h", F.col("_root").alias("_own")), "asking-lines")
+    others = there.withColumnRenamed("_h", "_other") if every else parts
+    return asking.join(others.select("_band", "_other", "_root"), "_band").where("_own != _root")
+
+
+def _compare(docs: DataFrame, text_col: str, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar, as ``a`` and ``b``."""
+    wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_other")).alias("_h")), "_h")
     texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
                   .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
     both = (pairs.join(texts, "_h")
-            .join(texts.select(F.col("_h").alias("_first"), F.col("_line").alias("_other")), "_first"))
-    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
-    sets = both.select("_h", "_first", shingles("_line").alias("_set"), shingles("_other").alias("_rest"))
-    common = F.size(F.array_intersect("_set", "_rest"))
-    return (sets.where(common >= similarity * (F.size("_set") + F.size("_rest") - common))
-            .select(F.col("_h").alias("a"), F.col("_first").alias("b")))
+            .join(texts.select(F.col("_h").alias("_other"), F.col("_line").alias("_text")), "_other"))
+    # Bound as elements of an array, each set is built once, not at every use.
+    sets = F.transform(F.array("_line", "_text"), _shingle_set)
+    return both.where(F.exists(F.array(sets), lambda s: _alike(s[0], s[1], similarity))).select(
+        F.col("_h").alias("a"), F.col("_other").alias("b"))
+
+
+def _shingle_set(line: Column) -> Column:
+    """Hashes of the different shingles of ``line``, counted in whole characters."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(line) - (SHINGLE - 1), F.lit(1)))
+    hashes = lambda b: F.transform(places, lambda i: F.xxhash64(F.substring(b, 4 * i - 3, F.lit(4 * SHINGLE))))
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+
+
+def _alike(one: Column, other: Column, similarity: float) -> Column:
+    return F.exists(F.array(F.size(F.array_intersect(one, other))),
+                    lambda common: common >= similarity * (F.size(one) + F.size(other) - common))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -62,6 +62,16 @@ def test_short_and_repetitive_lines_are_linked(spark):
     assert sum(b in part.get(a, ()) for a, b in short) >= 0.97 * len(short)
 
 
+def test_pairs_among_lines_of_one_template_are_linked(spark):
+    """Lines of a template resemble each other at about 0.7 and share bands; only pairs are similar."""
+    template = prose(40, 1)
+    lines = [template + prose(60, i + 2)[:int(len(template) / 5)] for i in range(300)]
+    pairs = [(line, line[:-1] + "+") for line in lines]
+    assert 0.6 < jaccard(lines[0], lines[1]) < 0.8 < min(jaccard(a, b) for a, b in pairs)
+    part = linked(spark, [x for pair in pairs for x in pair])
+    assert all(b in part.get(a, ()) for a, b in pairs)
+
+
 def test_odd_rows_keep_their_columns(docs):
     got = dedup_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
