@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import exact_dedup, line_dedup, ngram_join, packing, personal_data, piece_sampling, quality
+from ledgerlens.llm import best_fit, exact_dedup, line_dedup, ngram_join, packing, personal_data, piece_sampling, quality
 from ledgerlens.llm import secret_scan, sharding, warc
 from ledgerlens.llm.spans import span_list
 from ledgerlens.session import work_dir
@@ -92,6 +92,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def best_fit_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document with its place in as few sequences of 2048 tokens as
+    best-fit decreasing needs."""
+    pieces = best_fit.pack_best_fit(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page into WARC archives under the checkpoint folder, equal pages
     once, and list the records as read back from there."""

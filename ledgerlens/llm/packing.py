@@ -9,24 +9,18 @@ a sequence, and only the very last sequence can need padding.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.llm.text_arrays import U64, constants, mix
+from ledgerlens.llm.word_tokens import ids_column, tokenized
 from ledgerlens.session import stage
 
 LENGTH = 2048
 DIMENSIONS, BITS, HASHED = 3, 16, 256
-#: Most words whose tokens a worker remembers.
-REMEMBERED = 400_000
-#: Latin letters, then punctuation other than an apostrophe.
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=-@\[-`{-~]*)")
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -53,65 +47,13 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-class WordTokenizer:
-    """Token ids of texts, looked up word by word.
-
-    For tokenizers that never join characters across a space or line feed, nor letters
-    with punctuation, as those that end every word with a marker.  Words are encoded
-    once and then remembered; the ids are the same as for the whole text.  Words of
-    Latin letters go straight to the tokenizer's vocabulary model.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        known = self.known
-        new = set().union(*split) - known.keys()
-        parted = {w: m.groups() for w in new if (m := LETTERS.fullmatch(w))}
-        parts = {part for pair in parted.values() for part in pair} - known.keys()
-        self._learn_letters([w for w in parts if w.isalpha() and w.isascii()])
-        self._learn_letters([w for w in parts if w.isalpha() and not w.isascii()])
-        self._learn([*(new - parted.keys()), *(w for w in parts if not w.isalpha())])
-        known.update({w: known[letters] + known[rest] for w, (letters, rest) in parted.items()})
-        return [b"".join(map(known.__getitem__, ws)) for ws in split]
-
-    def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 10_000):
-            part = words[i:i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-
-    def _learn_letters(self, words: list[str]) -> None:
-        if not words:
-            return
-        tokenize = self.tokenizer.model.tokenize
-        text = self.tokenizer.normalizer.normalize_str(" ".join(words))
-        # Only characters beyond ASCII are spelled differently in the vocabulary.
-        normal = text.split(" ") if text.isascii() else [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        ids = {w: array("I", [t.id for t in tokenize(w)]).tobytes() for w in set(normal)}
-        self.known.update(zip(words, map(ids.__getitem__, normal)))
-
-
-@lru_cache(maxsize=1)
-def _word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this worker process, which keeps its words from task to task."""
-    return WordTokenizer(path)
-
-
-def _curve_key(documents: list[np.ndarray]) -> np.ndarray:
+def _curve_key(ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Place on the curve of each document, whose ids begin at ``begins``."""
+    n = len(begins) - 1
     bins = (mix(constants(1, 5) + np.arange(1 << 16, dtype=U64)) % U64(HASHED)).astype(np.int64)
     directions = np.where(constants(HASHED * DIMENSIONS, 9) & U64(1), 1.0, -1.0).reshape(HASHED, DIMENSIONS)
-    vectors = np.zeros((len(documents), HASHED))
-    for i, ids in enumerate(documents):
-        vectors[i] = np.sqrt(np.bincount(bins[ids & 0xFFFF], minlength=HASHED))
+    document = np.repeat(np.arange(n), np.diff(begins))
+    vectors = np.sqrt(np.bincount(document * HASHED + bins[ids & 0xFFFF], minlength=n * HASHED).reshape(n, HASHED))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     # A unit vector's projections stay within 16, the root of HASHED.
     return hilbert_key(np.clip((vectors @ directions + 16) * ((1 << BITS) / 32), 0, (1 << BITS) - 1).astype(np.int64))
@@ -120,18 +62,13 @@ def _curve_key(documents: list[np.ndarray]) -> np.ndarray:
 def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
     """Each row's id, ``_ids`` (with ``end_id`` at the end), ``_tokens`` and curve ``_key``."""
     source = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_tokenizer(tokenizer)
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
-                keys = _curve_key([np.frombuffer(x, "<u4") for x in ids])
+            for ids, begins, rows in tokenized(batch, tokenizer, end_id):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                     pa.array(keys, pa.int64())], ["_id", "_ids", "_tokens", "_key"])
+                    [rows, ids_column(ids, begins), pa.array(np.diff(begins)), pa.array(_curve_key(ids, begins))],
+                    ["_id", "_ids", "_tokens", "_key"])
 
     schema = source.select("_id").schema.add("_ids", "binary").add("_tokens", "long").add("_key", "long")
     return source.mapInArrow(run, schema)
