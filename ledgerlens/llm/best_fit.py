@@ -139,15 +139,15 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     counts = stage(counts.select("part", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")), "piece-counts")
     total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = plan(total, length)
-    longer = dict(zip(sorted(total, reverse=True), np.cumsum([0, *(total[n] for n in sorted(total, reverse=True))]).tolist()))
-    first = docs.sparkSession.createDataFrame([*longer.items()], "length long, longer long")
+    number = np.bincount([*total], [*total.values()], minlength=length + 1).astype(np.int64)
+    longer = number.sum() - np.cumsum(number)
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(number: pd.Series) -> pd.DataFrame:
-        row = runs[np.searchsorted(runs[:, 0], number.to_numpy(), "right") - 1]
-        nth, within = np.divmod(number.to_numpy() - row[:, 0], row[:, 1])
+    def place(size: pd.Series, nth: pd.Series) -> pd.DataFrame:
+        number = longer[size.to_numpy()] + nth.to_numpy()
+        row = runs[np.searchsorted(runs[:, 0], number, "right") - 1]
+        nth, within = np.divmod(number - row[:, 0], row[:, 1])
         return pd.DataFrame({"sequence_id": row[:, 2] + nth, "offset": row[:, 3] + within * row[:, 4]})
 
-    numbers = counts.join(F.broadcast(first), "length").select("part", "length", (F.col("earlier") + F.col("longer")).alias("before"))
-    placed = pieces.join(numbers, ["part", "length"]).withColumn("place", place(F.col("before") + F.col("nth")))
+    placed = pieces.join(counts.drop("n"), ["part", "length"]).withColumn("place", place("length", F.col("earlier") + F.col("nth")))
     return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
