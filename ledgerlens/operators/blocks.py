@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlens.functions.scalar import leading_zeros, url_last_segment, utc_day
+from ledgerlens.schemas import NA
 
 
 def block_intervals(blocks: DataFrame) -> DataFrame:
@@ -116,3 +117,55 @@ def interval_histogram(intervals: DataFrame, bucket: int = 60) -> DataFrame:
     a multiple of ``bucket``) and ``n_intervals``."""
     start = F.col("seconds") - F.pmod(F.col("seconds"), F.lit(bucket))
     return intervals.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_intervals"))
+
+
+def missing_block_ranges(heights: DataFrame, tip: DataFrame, width: int = 100_000) -> DataFrame:
+    """Unbroken runs of missing heights from the least archived one up to the tip:
+    ``low, high, n_blocks``.
+
+    ``heights`` and ``tip`` have a column ``height``; the tip is the greatest height in
+    either.  Heights are cut into ranges of ``width``.  Gaps are found inside each range by
+    looking at the next height; the last height of a range looks at the first one
+    of the next range that has any, from a table with one row per range.
+    """
+    held = heights.select("height").where("height IS NOT NULL").distinct()
+    # One past the tip ends the last gap.
+    end = heights.select("height").unionByName(tip.select("height")).agg((F.max("height") + 1).alias("height")).where("height IS NOT NULL")
+    cut = held.withColumn("range", F.floor(F.col("height") / width))
+    following = cut.groupBy("range").agg(F.min("height").alias("first")).select(
+        "range", F.lead("first").over(Window.orderBy("range")).alias("first"))
+    after = F.lead("height").over(Window.partitionBy("range").orderBy("height"))
+    chained = cut.withColumn("after", after).join(following, "range").crossJoin(F.broadcast(end.withColumnRenamed("height", "end")))
+    after = F.coalesce("after", "first", "end")
+    return chained.where(after - F.col("height") > 1).select(
+        (F.col("height") + 1).alias("low"), (after - 1).alias("high"), (after - F.col("height") - 1).alias("n_blocks"))
+
+
+def miner_income(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Blocks, share of all blocks and income of each payout address: ``miner, n_blocks,
+    share, income``.
+
+    A block's first transaction pays its miner; the first of those payouts with an
+    address names the miner, and all of them are income.  Blocks without such payouts
+    count for 'n/a'.
+    """
+    paid = receipts.where(F.col("address") != NA).groupBy("txid").agg(
+        F.min_by("address", "output_index").alias("miner"), F.sum("value").alias("income"))
+    first = blocks.select("hash", F.get("tx", F.lit(0)).alias("txid")).join(paid, "txid", "left")
+    income = F.coalesce(F.sum("income"), F.lit(0)).cast("decimal(30,8)")
+    miners = first.groupBy(F.coalesce("miner", F.lit(NA)).alias("miner")).agg(F.count(F.lit(1)).alias("n_blocks"), income.alias("income"))
+    total = blocks.agg(F.count(F.lit(1)).alias("total"))
+    return miners.crossJoin(F.broadcast(total)).select("miner", "n_blocks", (F.col("n_blocks") / F.col("total")).alias("share"), "income")
+
+
+def address_first_seen(receipts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Least and greatest height of the blocks that list an address's receipts:
+    ``address, first_height, last_height``, both null if no block does.
+
+    Both sides are reduced to one row per transaction, or per transaction and
+    address, before they meet.
+    """
+    listed = manifest.groupBy("txid").agg(F.min("height").alias("low"), F.max("height").alias("high"))
+    received = receipts.where(F.col("address") != NA).select("txid", "address").distinct()
+    return received.join(listed, "txid", "left").groupBy("address").agg(
+        F.min("low").alias("first_height"), F.max("high").alias("last_height"))

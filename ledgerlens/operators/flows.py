@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.functions.scalar import first_address
-from ledgerlens.schemas import NA
+from ledgerlens.schemas import MONEY_SUM, NA
 
 RESOLVED = "resolved"
 COINBASE = "coinbase"
@@ -19,11 +19,12 @@ MISSING_PARENT = "missing_parent"
 NO_ADDRESS = "no_address"
 
 
-def explode_inputs(ledger: DataFrame) -> DataFrame:
-    """One row per input: txid, input_index, prev_txid, prev_index, time."""
-    return ledger.select("txid", "time", F.posexplode("vin").alias("input_index", "prev")).select(
+def explode_inputs(ledger: DataFrame, *more: str) -> DataFrame:
+    """One row per input: txid, input_index, prev_txid, prev_index, time and
+    ``more`` columns of its transaction."""
+    return ledger.select("txid", "time", *more, F.posexplode("vin").alias("input_index", "prev")).select(
         "txid", "input_index", F.col("prev.txid").alias("prev_txid"),
-        F.col("prev.vout").alias("prev_index"), "time")
+        F.col("prev.vout").alias("prev_index"), "time", *more)
 
 
 def explode_outputs(ledger: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ def resolve_senders(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
               .when(F.col("_paddress") == F.lit(NA), F.lit(NO_ADDRESS))
               .otherwise(F.lit(RESOLVED)))
     sender = F.when(status == F.lit(RESOLVED), F.col("_paddress")).otherwise(F.lit(NA))
+    more = [c for c in inputs.columns if c not in ("txid", "input_index", "prev_txid", "prev_index", "time")]
     return joined.select("txid", "input_index", "prev_txid", "prev_index",
-                         sender.alias("sender"), status.alias("src_status"), "time")
+                         sender.alias("sender"), status.alias("src_status"), "time", *more)
 
 
 def transaction_inputs(ledger: DataFrame) -> DataFrame:
@@ -103,6 +105,21 @@ def incoming_totals(ledger: DataFrame) -> DataFrame:
         F.sum("n").alias("in_degree"), F.sum(F.col("value") * F.col("n").cast("decimal(10,0)")).cast("decimal(30,8)").alias("value"))
 
 
+def outgoing_totals(ledger: DataFrame) -> DataFrame:
+    """Outgoing edges and value per sender: ``address, out_degree, value``.
+
+    Every input pays each output of its transaction once, so it counts with the number
+    and the total of those outputs.  Inputs are resolved as for the transfers, but never
+    paired with outputs.
+    """
+    paid = F.filter("vout.value", lambda v: v.isNotNull())
+    total = F.aggregate(paid, F.lit(0).cast(MONEY_SUM), lambda so_far, v: (so_far + v).cast(MONEY_SUM))
+    paying = ledger.where(F.size("vout") > 0).withColumns({"n": F.size("vout"), "paid": F.when(F.size(paid) > 0, total)})
+    resolved = resolve_senders(explode_inputs(paying, "n", "paid"), explode_outputs(ledger))
+    return resolved.groupBy(F.col("sender").alias("address")).agg(
+        F.sum("n").alias("out_degree"), F.sum("paid").cast(MONEY_SUM).alias("value"))
+
+
 def receipts(ledger: DataFrame) -> DataFrame:
     """Every output of the ledger as a receipt; nothing is filtered."""
     return explode_outputs(ledger)

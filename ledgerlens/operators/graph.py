@@ -125,13 +125,16 @@ def exact_weight(out_degree) -> F.Column:
 
 
 def edge_weight_distribution(edges: DataFrame, k: int = 10) -> DataFrame:
+    return weight_distribution(out_degrees(edges), k)
+
+
+def weight_distribution(degrees: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent rounded weights with the number of edges having each.
 
     A sender with out-degree d contributes d edges of weight 1/d, so the count
     comes from the degree table alone; no edge is joined.
     """
-    deg = out_degrees(edges)
-    counts = deg.groupBy(exact_weight(F.col("out_degree")).alias("w")).agg(
+    counts = degrees.groupBy(exact_weight(F.col("out_degree")).alias("w")).agg(
         F.sum("out_degree").alias("n_edges"))
     head = top_k(counts, [F.col("n_edges").desc(), F.col("w").asc()], k)
     return head.select("rank", F.col("w").cast("double").alias("weight"), "n_edges")

@@ -17,8 +17,8 @@ round joins the (shrinking) active set to the edge table instead of the whole
 vertex state.  Parallel edges are collapsed once into ``(src, dst, weight)``;
 the edge table is written bucketed by ``(src, salt)``, so every round
 shuffles only the active deltas and reads the edges where they lie.  Senders with a very large out-degree
-(such as the 'n/a' hub) have their edges spread over ``salt`` sub-keys, and
-only their deltas are replicated to match.  Each round's deltas are
+(such as the 'n/a' hub) have their edges spread over as many sub-keys as their number
+of edges asks for, and only their deltas are replicated to match.  Each round's deltas are
 checkpointed into ``spark.checkpoint.dir``: lineage stays one round deep and
 a lost executor costs one round.  The ranks are the sum of all deltas per
 vertex at the end.
@@ -53,8 +53,21 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
         "src", "dst", (F.col("n").cast("double") / F.col("deg")).alias("weight"))
 
 
+def hubs(weights: DataFrame, most: int) -> DataFrame:
+    """Senders with more than ``most`` edges, and the sub-keys (``salts``) that leave
+    about ``most`` edges to each: ``src, salts``."""
+    per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+    return per_src.select("src", F.ceil(F.col("n") / most).cast("int").alias("salts"))
+
+
+def salted(weights: DataFrame, hot: DataFrame) -> DataFrame:
+    """Edges with ``salt``, the sub-key of their sender that their receiver picks."""
+    salts = F.coalesce("salts", F.lit(1))
+    return weights.join(F.broadcast(hot), "src", "left").withColumn("salt", F.pmod(F.xxhash64("dst"), salts)).drop("salts")
+
+
 def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
-                    tol: float = 0.01, max_rounds: int = 1000, salt: int = 8,
+                    tol: float = 0.01, max_rounds: int = 1000,
                     partitions: int | None = None) -> DataFrame:
     """``(id, pagerank)`` for every vertex; raises if ``max_rounds`` is reached."""
     spark = vertices.sparkSession
@@ -62,24 +75,17 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     w = stage(weighted_edges(edges), "pagerank_weights")
-    n_pairs = w.count()
-    # Senders holding more than a quarter of a partition's share of the edge
-    # pairs: at most 4 * n_parts of them, so the table is small by
-    # construction and safe to broadcast.
-    per_src = w.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    hot = per_src.filter(F.col("n") > F.lit(max(1, n_pairs // (4 * n_parts)))).select(
-        "src", F.lit(True).alias("hot")).checkpoint(eager=True)
-    salts = F.array(*[F.lit(i).cast("long") for i in range(salt)])
-    spread = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salt))).otherwise(F.lit(0)).cast("long")
+    # A hub holds more than a quarter of a partition's share of the edges: at most
+    # 4 * n_parts of them, so the table is small by construction and safe to broadcast.
+    hot = hubs(w, max(1, w.count() // (4 * n_parts))).checkpoint(eager=True)
     # The edge table is written bucketed by (src, salt): bucketed scans report
     # their partitioning, so every round shuffles only the active deltas and
     # joins them to the edges where they lie.
     table = f"ledgerlens_pagerank_edges_{uuid.uuid4().hex}"
-    (w.join(F.broadcast(hot), "src", "left").withColumn("salt", spread).drop("hot")
-     .write.bucketBy(n_parts, "src", "salt").sortBy("src", "salt")
+    (salted(w, hot).write.bucketBy(n_parts, "src", "salt").sortBy("src", "salt")
      .option("path", work_dir(spark, "pagerank_edges")).saveAsTable(table))
     try:
-        ranks = _rounds(spark.table(table), vertices, hot, salts, reset, tol, max_rounds)
+        ranks = _rounds(spark.table(table), vertices, hot, reset, tol, max_rounds)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
@@ -89,7 +95,7 @@ def pagerank_scores(vertices: DataFrame, edges: DataFrame, reset: float = 0.15,
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
-def _rounds(w_edges: DataFrame, vertices: DataFrame, hot: DataFrame, salts, reset: float,
+def _rounds(w_edges: DataFrame, vertices: DataFrame, hot: DataFrame, reset: float,
             tol: float, max_rounds: int) -> DataFrame:
     """Run the rounds; ``(id, rank)`` before scaling."""
     delta = vertices.select("id", F.lit(reset).alias("delta")).checkpoint(eager=True)
@@ -97,8 +103,8 @@ def _rounds(w_edges: DataFrame, vertices: DataFrame, hot: DataFrame, salts, rese
     for round_no in range(1, max_rounds + 1):
         active = delta.filter(F.col("delta") > F.lit(tol)).withColumnRenamed("id", "src")
         tagged = active.join(F.broadcast(hot), "src", "left")
-        fanned = tagged.select("src", "delta", F.explode(
-            F.when(F.col("hot"), salts).otherwise(F.array(F.lit(0).cast("long")))).alias("salt"))
+        every = F.sequence(F.lit(0).cast("long"), F.coalesce("salts", F.lit(1)).cast("long") - 1)
+        fanned = tagged.select("src", "delta", F.explode(every).alias("salt"))
         msgs = fanned.join(w_edges, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
             (F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("weight"))).alias("delta"))
         delta = msgs.checkpoint(eager=True)

@@ -52,3 +52,17 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ranked = fixed.join(F.broadcast(offsets), "_part")
     rank = F.coalesce(F.col("_offset"), F.lit(0)) + (F.col("_pos") - F.col("_first")) + 1
     return ranked.select(rank.cast("long").alias(rank_col), *df.columns)
+
+
+def running_total(ranked: DataFrame, position: str, value: str, name: str, block: int = 100_000) -> DataFrame:
+    """``ranked`` with ``name``: the sum of ``value`` up to and including each ``position``.
+
+    Positions (from 1, without gaps) are cut into blocks.  Sums run inside each block, and
+    the totals of the blocks, one row for every ``block`` rows, are added up on their own.
+    """
+    cut = ranked.withColumn("_block", F.floor((F.col(position) - 1) / block))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy("_block").agg(F.sum(value).alias("_sum")).select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    return cut.withColumn("_within", within).join(totals, "_block").select(
+        *ranked.columns, (F.col("_before") + F.col("_within")).alias(name))

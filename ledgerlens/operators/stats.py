@@ -149,14 +149,3 @@ def address_activity(receipts: DataFrame, resolved_inputs: DataFrame) -> DataFra
         F.coalesce("n_spends", F.lit(0)).cast("long").alias("n_spends"),
         F.least("_rmin", "_smin").alias("first_time"),
         F.greatest("_rmax", "_smax").alias("last_time"))
-
-
-def rank_senders_by_value(transfers: DataFrame) -> DataFrame:
-    """Every sender ranked by total transfer value sent, highest first."""
-    return rank_rows(outflow(transfers), [F.col("value").desc(), F.col("address").asc()])
-
-
-def rank_senders_by_frequency(transfers: DataFrame) -> DataFrame:
-    """Every sender ranked by number of transfers sent, most first."""
-    counts = transfers.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("count"))
-    return rank_rows(counts, [F.col("count").desc(), F.col("address").asc()])

@@ -104,3 +104,21 @@ def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
 def interval_histogram(spark: SparkSession, root: str) -> DataFrame:
     """How many block intervals fall in each minute-long bin."""
     return blk.interval_histogram(blk.block_intervals(inputs.block_archive(spark, root)))
+
+
+def missing_block_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Height ranges to download next: those the archive lacks up to the chain tip, as far
+    as blocks and the explorer's block counts tell."""
+    counts = page_ops.classify_pages(inputs.api_pages(spark, root)).where(
+        (F.col("method") == "getblockcount") & (F.col("status") == page_ops.OK))
+    return blk.missing_block_ranges(inputs.block_archive(spark, root), counts.select(F.col("result").try_cast("long").alias("height")))
+
+
+def miner_income(spark: SparkSession, root: str) -> DataFrame:
+    """Who mined the archived blocks: blocks, share and income of each payout address."""
+    return blk.miner_income(inputs.block_archive(spark, root), inputs.receipts(spark, root))
+
+
+def address_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First and last block height at which each address received."""
+    return blk.address_first_seen(inputs.receipts(spark, root), blk.block_manifest(inputs.block_archive(spark, root)))

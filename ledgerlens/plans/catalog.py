@@ -8,14 +8,16 @@ from collections.abc import Callable
 from ledgerlens.plans import (
     approx_jobs,
     block_jobs,
+    folder_jobs,
     graph_jobs,
     incremental,
     ledger_jobs,
+    money_jobs,
     reports,
     stream_jobs,
 )
 
-MODULES = (ledger_jobs, graph_jobs, block_jobs, approx_jobs, incremental, stream_jobs, reports)
+MODULES = (ledger_jobs, graph_jobs, block_jobs, money_jobs, folder_jobs, approx_jobs, incremental, stream_jobs, reports)
 
 
 def job(name: str) -> Callable:

@@ -31,7 +31,7 @@ def in_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 def out_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Outgoing payment edges per address."""
-    return graph.out_degrees(inputs.edges(spark, root))
+    return inputs.outgoing(spark, root).select(F.col("address").alias("id"), "out_degree")
 
 
 def top_in_degree(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def top_in_degree(spark: SparkSession, root: str) -> DataFrame:
 
 def top_out_degree(spark: SparkSession, root: str) -> DataFrame:
     """The ten addresses with the most outgoing edges."""
-    return graph.top_out_degree(inputs.edges(spark, root))
+    return top_k(out_degrees(spark, root), [F.col("out_degree").desc(), F.col("id").asc()])
 
 
 def in_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def in_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def out_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent out-degrees and how many addresses have each."""
-    return graph.out_degree_distribution(inputs.edges(spark, root))
+    return graph.degree_distribution(out_degrees(spark, root), "out_degree")
 
 
 def top_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def top_edge_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def edge_weight_distribution(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent weights (five places) with their edge counts."""
-    return graph.edge_weight_distribution(inputs.edges(spark, root))
+    return graph.weight_distribution(out_degrees(spark, root))
 
 
 def collapsed_edges(spark: SparkSession, root: str) -> DataFrame:

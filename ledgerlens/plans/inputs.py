@@ -59,6 +59,11 @@ def transfers(spark: SparkSession, root: str) -> DataFrame:
     return flows.transfers(ledger(spark, root, materialize=True))
 
 
+def outgoing(spark: SparkSession, root: str) -> DataFrame:
+    """Outgoing edges and value per sender, worked out without pairing inputs and outputs."""
+    return flows.outgoing_totals(ledger(spark, root, materialize=True))
+
+
 def receipts(spark: SparkSession, root: str) -> DataFrame:
     """Every ledger output as a receipt."""
     return flows.receipts(ledger(spark, root))

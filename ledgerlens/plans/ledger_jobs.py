@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.operators import audit, flows, ingest, refine, stats
 from ledgerlens.plans import inputs
+from ledgerlens.schemas import MONEY_SUM
 from ledgerlens.sources import pages as page_ops
 from ledgerlens.sources.sinks import sink_archive, sink_csv, sink_keyed_json, write_table
 
@@ -14,14 +15,13 @@ def ingest_transactions(spark: SparkSession, root: str, out: str | None = None)
     """Validate transaction files and keep the latest valid capture per txid.
 
     With ``out``: rejected rows go to ``out/quarantine`` (file, reason, text)
-    and the archive to ``out/archive`` partitioned by batch, replacing only the
-    batches being loaded.
+    and the archive to ``out/archive`` partitioned by batch, with one row per txid.
     """
     raw = inputs.transactions(spark, root)
     archive = ingest.ingest_transactions(raw)
     if out:
-        sink_archive(ingest.quarantine_transactions(raw), f"{out}/quarantine")
-        sink_archive(archive, f"{out}/archive")
+        sink_archive(ingest.quarantine_transactions(raw), f"{out}/quarantine", whole=True)
+        sink_archive(archive, f"{out}/archive", whole=True)
     return archive
 
 
@@ -30,8 +30,8 @@ def ingest_blocks(spark: SparkSession, root: str, out: str | None = None) -> Dat
     raw = inputs.blocks_raw(spark, root)
     archive = ingest.ingest_blocks(raw)
     if out:
-        sink_archive(ingest.quarantine_blocks(raw), f"{out}/quarantine")
-        sink_archive(archive, f"{out}/archive")
+        sink_archive(ingest.quarantine_blocks(raw), f"{out}/quarantine", whole=True)
+        sink_archive(archive, f"{out}/archive", whole=True)
     return archive
 
 
@@ -60,13 +60,13 @@ def merge_refined_shards(spark: SparkSession, root: str, out: str | None = None)
     shards = inputs.refined_shards(spark, root)
     merged = refine.merge_refined_shards(shards)
     if out:
-        _check_outside(out, root)
+        check_outside(out, root)
         write_table(merged, f"{out}/merged", "txid")
         refine.shard_report(shards).write.mode("overwrite").parquet(f"{out}/shard_report")
     return merged
 
 
-def _check_outside(out: str, root: str) -> None:
+def check_outside(out: str, root: str) -> None:
     """Refuse an output folder inside the input folder, so a merge never
     writes over the shards it reads."""
     o, r = out.rstrip("/") + "/", root.rstrip("/") + "/"
@@ -119,12 +119,14 @@ def resolved_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def turnover(spark: SparkSession, root: str) -> DataFrame:
     """Value sent plus value received per address over all transfers (a self-loop counts twice; not a balance)."""
-    return stats.turnover(inputs.transfers(spark, root))
+    led = inputs.ledger(spark, root, materialize=True)
+    both = stats.union_flows(*[totals(led).select("address", "value") for totals in (flows.outgoing_totals, flows.incoming_totals)])
+    return both.groupBy("address").agg(F.sum("value").cast(MONEY_SUM).alias("value"))
 
 
 def outflow(spark: SparkSession, root: str) -> DataFrame:
     """Total transfer value sent per sender address, 'n/a' included."""
-    return stats.outflow(inputs.transfers(spark, root))
+    return inputs.outgoing(spark, root).select("address", "value")
 
 
 def inflow(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +242,7 @@ def rank_by_frequency(spark: SparkSession, root: str, out: str | None = None) ->
 
 def rank_senders_by_value(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every sender address ranked by the value it sent over all transfers."""
-    ranked = stats.rank_senders_by_value(inputs.transfers(spark, root))
+    ranked = stats.rank_by_value(inputs.outgoing(spark, root))
     if out:
         sink_csv(ranked.orderBy("rank").select("address", "value"), f"{out}/rank_senders_by_value")
     return ranked
@@ -249,7 +251,7 @@ def rank_senders_by_value(spark: SparkSession, root: str, out: str | None = None
 def rank_senders_by_frequency(spark: SparkSession, root: str,
                               out: str | None = None) -> DataFrame:
     """Every sender address ranked by the number of transfers it sent."""
-    ranked = stats.rank_senders_by_frequency(inputs.transfers(spark, root))
+    ranked = stats.rank_by_frequency(inputs.outgoing(spark, root).withColumnRenamed("out_degree", "count"))
     if out:
         sink_csv(ranked.orderBy("rank").select("address", "count"),
                  f"{out}/rank_senders_by_frequency")

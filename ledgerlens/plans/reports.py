@@ -42,10 +42,10 @@ def write_all_reports(spark: SparkSession, root: str, out: str, with_pagerank: b
     raw_blocks = inputs.blocks_raw(spark, root)
     shards = inputs.refined_shards(spark, root)
 
-    sink_archive(ingest.quarantine_transactions(raw_tx), f"{out}/quarantine/transactions")
-    sink_archive(ingest.quarantine_blocks(raw_blocks), f"{out}/quarantine/blocks")
+    sink_archive(ingest.quarantine_transactions(raw_tx), f"{out}/quarantine/transactions", whole=True)
+    sink_archive(ingest.quarantine_blocks(raw_blocks), f"{out}/quarantine/blocks", whole=True)
     block_archive = stage(ingest.ingest_blocks(raw_blocks), "block_archive")
-    sink_archive(block_archive, f"{out}/block_archive")
+    sink_archive(block_archive, f"{out}/block_archive", whole=True)
 
     staged = BucketedStage(refine.ledger_from_archive(raw_tx, shards), "ledger", "txid")
     with staged as ledger:

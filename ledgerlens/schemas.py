@@ -133,6 +133,12 @@ REFINED_TX = T.StructType([T.StructField("txid", T.StringType())] + list(REFINED
 # A keyed refined shard line: {txid: {time, vin, vout}, ...}
 KEYED_REFINED = T.MapType(T.StringType(), REFINED_RECORD)
 
+# A downloaded file as captured, before its text is decoded.
+CAPTURED_TEXT = T.StructType([T.StructField("kind", T.StringType()), *CAPTURE_FIELDS, T.StructField("text", T.StringType())])
+
+# How CSV is read and written: spaces and quotes in addresses come back as they were.
+CSV_FORMAT = {"header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Headerless CSV layouts, by name.
 CSV_LAYOUTS = {
     "transfers": T.StructType([

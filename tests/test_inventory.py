@@ -69,3 +69,15 @@ def test_empty_inputs(spark):
     assert blk.block_intervals(spark.createDataFrame([], "hash string, time long")).count() == 0
     summary = blk.chain_summary(spark.createDataFrame([], "hash string, height long, difficulty double"))
     assert [tuple(r) for r in summary.collect()] == [(None, None, None, 0)]
+
+
+def test_missing_block_ranges_over_narrow_ranges(spark):
+    """Heights in ranges of ten, some without any block; every height is held or missing once."""
+    heights = [3, 4, 4, 9, 10, 31, 32, 55]
+    held = spark.createDataFrame([(h,) for h in [*heights, None]], "height long")
+    for tip in (None, 40, 58):
+        got = sorted(tuple(r) for r in blk.missing_block_ranges(held, spark.createDataFrame([(tip,)], "height long"), width=10).collect())
+        want = [(5, 8, 4), (11, 30, 20), (33, 54, 22)] + ([(56, 58, 3)] if tip == 58 else [])
+        assert got == want
+        assert sum(n for _, _, n in got) + len(set(heights)) == max(tip or 0, 55) - 3 + 1
+    assert blk.missing_block_ranges(held.limit(0), spark.createDataFrame([(7,)], "height long")).count() == 0

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.operators import graph
+from ledgerlens.operators import graph, pagerank
 from ledgerlens.operators.pagerank import PageRankNotConverged, pagerank_scores
 
 
@@ -56,3 +56,14 @@ def test_round_limit_raises(spark):
     e = edges_df(spark, [("a", "b"), ("b", "a")])
     with pytest.raises(PageRankNotConverged):
         pagerank_scores(graph.graph_vertices(e), e, max_rounds=2)
+
+
+def test_edges_of_a_hub_are_spread(spark):
+    """One sender holds two thirds of the edges; no sub-key holds more than about its share."""
+    rows = [("hub", f"r{i}", 1.0) for i in range(20_000)] + [(f"s{i}", "r0", 1.0) for i in range(10_000)]
+    weights = spark.createDataFrame(rows, "src string, dst string, weight double")
+    most = 500
+    found = pagerank.hubs(weights, most)
+    assert [tuple(r) for r in found.collect()] == [("hub", 40)]
+    sizes = [r["count"] for r in pagerank.salted(weights, found).groupBy("src", "salt").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 1.3 * most

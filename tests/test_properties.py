@@ -104,16 +104,15 @@ def test_heavy_hitter_bounds(spark):
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "address string").repartition(7)
     from ledgerlens.operators.approx import approx_top_receivers
-    got = {r["address"]: r["est_count"] for r in approx_top_receivers(df, counters=50).collect()}
+    # Fewer tracked addresses than there are, so that the sketch has to let some go.
+    got = {r["address"]: r["est_count"] for r in approx_top_receivers(df, tracked=1000).collect()}
     real = [r[0] for r in rows if r[0] != "n/a"]
     n = len(real)
     true = Counter(real)
-    for a, c in true.items():
-        if c >= 0.01 * n:
-            assert a in got
+    assert {a for a, c in true.items() if c >= 0.01 * n} <= set(got)
     for a, e in got.items():
         assert true[a] >= 0.0025 * n
-        assert true[a] - n / 51 <= e <= true[a]
+        assert abs(e - true[a]) <= 0.0025 * n
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
