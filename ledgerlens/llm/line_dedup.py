@@ -7,13 +7,21 @@ Of each component the first line, by document id and position, stays.
 
 Signatures and comparisons use all shingles, so short and repetitive lines are found
 like others.  Line texts are only moved for candidate pairs.
+
+Thousands of edited copies of one line share most bands though few are similar to
+each other.  Each band is therefore compared with its most frequent line only, as a rule
+the unedited one.  Two lines of the band that are similar to each other, but not both to
+that line, share some of what sets them apart from it; so all others are only
+compared if they share a shingle from their smallest hashes that the frequent line lacks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlens.llm.components import components
+from ledgerlens.operators.components import components
 from ledgerlens.llm.membership import bitmap_of, may_contain
 from ledgerlens.llm.text_arrays import constants
 from ledgerlens.session import stage
@@ -23,6 +31,8 @@ SIMILARITY = 0.8
 #: Signature positions of each band: the columns and the diagonals of a grid of
 #: 4 x 5 positions.  Two bands share one position at most.
 BANDS = [[5 * row + (column + slant * row) % 5 for row in range(4)] for slant in (0, 1) for column in range(5)]
+#: Shingles of a line that its band's most frequent line lacks, by which it is compared again.
+KEYS = 12
 #: Shingles in a part of a long line, and those that one row takes on together.
 BLOCK, STEP = 512, 8
 
@@ -47,7 +57,8 @@ def _comparable(line: Column) -> Column:
 
 
 def signatures(docs: DataFrame, text_col: str) -> DataFrame:
-    """Band keys of every distinct line: ``_h`` and the array ``_bands``."""
+    """Band keys of every distinct line: ``_h``, the array ``_bands`` and ``_seen``, which
+    grows with how often the line occurs."""
     last = (F.octet_length("_b") / 2 - (SHINGLE - 1)).cast("int")
     starts = lambda step: F.explode(F.sequence(F.lit(1), last, F.lit(step)))
     cut = lambda count: F.substring(F.col("_b"), 2 * F.col("_at") - 1, F.lit(2 * (count + SHINGLE - 1))).alias("_b")
@@ -61,36 +72,46 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
     # A product of two 31-bit numbers doesn't overflow, and its middle bits are well mixed.
     mixed = lambda i, f: F.shiftright(F.col(f"_x{i}") * F.lit(f), 16).bitwiseAND(F.lit(0x7FFFFFFF))
     factors = [int(c) & 0x7FFFFFFF | 1 for c in constants(20, 3)]
-    minima = values.groupBy("_h").agg(*[
+    minima = values.groupBy("_h").agg(F.count(F.lit(1)).alias("_seen"), *[
         F.min(F.least(*[mixed(i, f) for i in range(STEP)])).alias(f"_m{j}") for j, f in enumerate(factors)])
-    return minima.select("_h", F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
+    return minima.select("_h", "_seen", F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
                                          for n, band in enumerate(BANDS)]).alias("_bands"))
 
 
 def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between similar different lines: hashes ``a`` and ``b``.
 
-    First, the lines of each band are compared with one of them, so a group of
-    thousands gives thousands of links, not millions.  Where a band still holds
-    lines of different components, these are compared with one line of each other
-    component, and then with all lines of the others, so that every two lines that
-    share a band have been compared or are joined through others.
+    First, the lines of each band are compared with its most frequent one, so a group of
+    thousands gives thousands of links, not millions.  Lines that then share a key (see
+    the head of this module) but no component are compared with one line of each other
+    component that has the key, and then with all of them.
     """
     signed = stage(signatures(docs, text_col), "line-signatures")
-    bands = signed.select("_h", F.explode("_bands").alias("_band"))
+    bands = signed.select("_h", "_seen", F.explode("_bands").alias("_band"))
     # Most bands have one line; a count of each tells which rows are worth moving.
     often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
-    bands = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_h", "_band"), "line-bands")
-    first = stage(bands.groupBy("_band").agg(_any_line().alias("_other")), "first-lines")
-    tested = stage(_pairs(bands.join(first, "_band").where("_h != _other")), "line-pairs")
-    links = stage(_compare(docs, text_col, tested, similarity), "similar-lines")
-    roots = components(links)
+    bands = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_band", "_h", "_seen"), "line-bands")
+    first = stage(bands.groupBy("_band").agg(F.max(F.struct("_seen", "_h"))["_h"].alias("_other")), "frequent-lines")
+    pairs = stage(bands.join(first, "_band").where("_h != _other").select("_h", "_other").distinct(), "line-pairs")
+    wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_other")).alias("_h")), "_h")
+    texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
+                  .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
+
+    apart = lambda one, other: F.slice(F.array_sort(F.array_except(one, other)), 1, KEYS)
+    tested = stage(_compare(texts, pairs, lambda one, other: F.struct(
+        _alike(one, other, similarity).alias("alike"), apart(one, other).alias("keys"))), "compared-lines")
+    links = tested.where("_found.alike").select(F.col("_h").alias("a"), F.col("_other").alias("b"))
+    keyed = tested.select("_h", "_other", F.explode("_found.keys").alias("_key")).select("_h", F.xxhash64("_other", "_key").alias("_band"))
+    often = bitmap_of(keyed.groupBy("_band").count().where("count > 1"), "_band")
+    keyed = stage(may_contain(keyed, F.col("_band"), often).where("_maybe").select("_band", "_h"), "keyed-lines")
+    tested, roots = _pairs(tested), stage(components(links), "line-components")
     for every in (False, True):
-        pairs = stage(_pairs(_apart(bands, roots, every)).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
-        more = stage(_compare(docs, text_col, pairs, similarity), "similar-lines")
+        pairs = stage(_pairs(_apart(keyed, roots, every)).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
+        more = stage(_compare(texts, pairs, lambda one, other: _alike(one, other, similarity)).where("_found")
+                     .select(F.col("_h").alias("a"), F.col("_other").alias("b")), "similar-lines")
         tested, links = tested.unionByName(pairs), links.unionByName(more)
         if not every and not more.isEmpty():
-            roots = components(links)
+            roots = stage(components(links), "line-components")
     return links
 
 
@@ -117,17 +138,13 @@ def _apart(bands: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
     return asking.join(others.select("_band", "_other", "_root"), "_band").where("_own != _root")
 
 
-def _compare(docs: DataFrame, text_col: str, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar, as ``a`` and ``b``."""
-    wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_other")).alias("_h")), "_h")
-    texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
-                  .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
+def _compare(texts: DataFrame, pairs: DataFrame, rule: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs with ``_found``: what ``rule`` says of their full shingle sets."""
     both = (pairs.join(texts, "_h")
             .join(texts.select(F.col("_h").alias("_other"), F.col("_line").alias("_text")), "_other"))
     # Bound as elements of an array, each set is built once, not at every use.
     sets = F.transform(F.array("_line", "_text"), _shingle_set)
-    return both.where(F.exists(F.array(sets), lambda s: _alike(s[0], s[1], similarity))).select(
-        F.col("_h").alias("a"), F.col("_other").alias("b"))
+    return both.select("_h", "_other", F.transform(F.array(sets), lambda s: rule(s[0], s[1]))[0].alias("_found"))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -152,30 +169,29 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     null text stays null.  Rows repeated as a whole keep the same lines; a null
     id counts as smallest.
     """
-    docs = docs.drop("lines_removed")
+    names = [c for c in docs.columns if c != "lines_removed"]
+    quoted = [F.col(f"`{c}`") for c in names]
+    # Packed into one column, the rows' own columns can't clash with those used here.
     row = F.xxhash64(F.col(id_col), F.col(text_col))
-    links = stage(components(similar_lines(docs, text_col, similarity)), "line-groups")
-    found = _lines(docs, text_col, F.col(id_col).alias("_id"), row.alias("__row")).drop("_line")
+    packed = docs.select(F.struct(*quoted).alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), row.alias("_row"))
+    links = stage(components(similar_lines(packed, "_text", similarity)), "line-groups")
+    found = _lines(packed, "_text", F.col("_id"), F.col("_row")).drop("_line")
     group = F.coalesce("root", "_h")
     kept = (found.join(links.withColumnRenamed("id", "_h"), "_h", "left")
-            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "__row", "_pos")).alias("_keep"))
-            .groupBy("_keep.__row").agg(F.sort_array(F.collect_list("_keep._pos")).alias("_kept")))
+            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "_row", "_pos")).alias("_keep"))
+            .groupBy("_keep._row").agg(F.sort_array(F.collect_list("_keep._pos")).alias("_kept")))
     kept = stage(kept, "kept-lines")
     # Texts that lose no line stay where they are.
-    lines = found.groupBy("__row", "_id").agg(F.count_distinct("_pos").alias("_all")).drop("_id")
-    losing = lines.join(kept, "__row", "left").where("_all > coalesce(size(_kept), 0)")
-    marked = may_contain(docs.withColumn("__row", row), F.col("__row"), bitmap_of(losing, "__row"), name="_loses")
-    whole = marked.where("not _loses").withColumn("lines_removed", F.lit(0)).select(*_quoted(docs), "lines_removed")
+    lines = found.groupBy("_row", "_id").agg(F.count_distinct("_pos").alias("_all")).drop("_id")
+    losing = lines.join(kept, "_row", "left").where("_all > coalesce(size(_kept), 0)")
+    marked = may_contain(packed, F.col("_row"), bitmap_of(losing, "_row"), name="_loses")
+    whole = marked.where("not _loses").select("_doc.*", F.lit(0).alias("lines_removed"))
     before = F.expr("""flatten(transform(_kept, (p, j) -> concat(
         array_repeat(false, p - if(j = 0, 0, _kept[j - 1] + 1)), array(true))))""")
-    joined = (marked.where("_loses").join(kept, "__row", "left")
-              .withColumn("_flags", before).withColumn("_lines", F.split(text_col, "\n")))
+    joined = (marked.where("_loses").join(kept, "_row", "left")
+              .withColumn("_flags", before).withColumn("_lines", F.split("_text", "\n")))
     left = F.filter("_lines", lambda line, i: ~_comparable(line) | F.coalesce(F.get("_flags", i), F.lit(False)))
     cut = joined.withColumn("_left", left).select(
-        *[F.array_join("_left", "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+        *[F.array_join("_left", "\n").alias(c) if c == text_col else F.col("_doc")[c].alias(c) for c in names],
         F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).alias("lines_removed"))
     return whole.unionByName(cut)
-
-
-def _quoted(docs: DataFrame) -> list[Column]:
-    return [F.col(f"`{c}`") for c in docs.columns]
