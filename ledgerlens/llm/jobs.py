@@ -42,7 +42,7 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut into SentencePiece pieces drawn for its id, with their number
     and whether decoding them gives back the text."""
     model = _tokenizer("piece_bpe_32k.model")
-    pieces = piece_sampling.decode(piece_sampling.encode(_table(spark, root, "documents"), model), model)
+    pieces = piece_sampling.encode(_table(spark, root, "documents"), model, decoded=True)
     return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
 

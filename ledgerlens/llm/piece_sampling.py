@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -25,7 +26,9 @@ from ledgerlens.llm.text_arrays import U64, constants, mix
 
 WORD = re.compile(r"\n+| *[^ \n]+| +")
 #: Characters whose words are sampled together.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
+#: Rows turned into Python texts at once.
+ROWS = 500
 _FILTER = 1 << 20
 
 
@@ -78,6 +81,8 @@ class PieceLattice:
                 self.text[i] = piece.encode()
                 if WORD.fullmatch(piece):
                     pieces[piece] = i
+        self.size = np.array([*map(len, self.text)], np.int64)
+        self.start, self.bytes = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(self.text), np.uint8)
         self.longest = max(map(len, pieces))
         # Every path to a position covers as many characters, so a factor for each of them changes no odds.
         self.scale = 100.0 ** sharpness
@@ -99,7 +104,7 @@ class PieceLattice:
 
     def _match(self, points: np.ndarray, into: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that end at each character: ids and weights by their length less 1
-        and the character's cell.  An id below 0 stands for the bytes of that character."""
+        and the character's cell.  An id of -1 - c stands for the bytes of character c."""
         ids = np.zeros((self.longest, len(points)), np.int32)
         weights = np.zeros((self.longest, len(points)))
         one, two = (_Substrings(points, b) for b in self.BASES)
@@ -113,7 +118,7 @@ class PieceLattice:
             where, at = cell[ends[right]], at[right]
             ids[size - 1, where], weights[size - 1, where] = self.ids[at], self.weights[at]
         bare = np.flatnonzero(weights[0, cell] == 0)
-        ids[0, cell[bare]], weights[0, cell[bare]] = -points[bare].astype(np.int32), self.rare
+        ids[0, cell[bare]], weights[0, cell[bare]] = -1 - points[bare].astype(np.int32), self.rare
         return ids, weights
 
     def _forward(self, weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -136,8 +141,9 @@ class PieceLattice:
                 totals = [t[:last - first] / so_far for t in totals]
         return odds
 
-    def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
-        """Piece ids of each text.  Like the model's own encoding, they begin with a space."""
+    def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts in a row, and where each text's begin (one entry more than
+        texts).  Like the model's own encoding, a text begins with a space."""
         split = [WORD.findall(" " + t) for t in texts]
         index: dict[str, int] = {}
         code = np.array([index.setdefault(w, len(index)) for ws in split for w in ws])
@@ -168,20 +174,32 @@ class PieceLattice:
         out, last = np.empty(drawn.sum(), np.int64), np.cumsum(drawn) - 1
         for back, (who, found) in enumerate(steps):
             out[last[who] - back] = found
-        for char in np.unique(out[(out < 0) & (out > -128)]):
-            out[out == char] = self.byte[-char]
-        return [self._spelled(x) for x in np.split(out, np.cumsum(np.bincount(text, drawn, len(texts)).astype(int))[:-1])]
+        return self._spelled(out, np.concatenate([[0], np.cumsum(np.bincount(text, drawn, len(texts)).astype(int))]))
 
-    def _spelled(self, ids: np.ndarray) -> np.ndarray:
+    def _spelled(self, ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` with characters that have no piece written as bytes."""
-        if (ids >= 0).all():
-            return ids.astype(np.int32)
-        spelled = [[i] if i >= 0 else [self.byte[b] for b in chr(-i).encode("utf-8", "surrogatepass")] for i in ids.tolist()]
-        return np.array([i for part in spelled for i in part], np.int32)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that was cut into ``ids``."""
-        return b"".join([self.text[i] for i in ids])[1:].decode("utf-8", "surrogatepass")
+        bare = np.flatnonzero(ids < 0)
+        chars, which = np.unique(ids[bare], return_inverse=True)
+        spelled = [[self.byte[b] for b in chr(-1 - c).encode("utf-8", "surrogatepass")] for c in chars.tolist()]
+        held = np.array([*map(len, spelled)], np.int64)[which]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[bare] = held
+        ends = np.cumsum(sizes)
+        out = np.repeat(ids, sizes).astype(np.int32)
+        for n in range(held.max(initial=0)):
+            byte = np.array([x[n] if n < len(x) else 0 for x in spelled], np.int32)[which]
+            out[(ends[bare] - held + n)[held > n]] = byte[held > n]
+        return out, np.concatenate([[0], ends])[begins]
+
+    def spell(self, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+        """The texts that were cut into ``ids``, as UTF-8, without their first space."""
+        sizes = self.size[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.bytes[np.arange(ends[-1]) + np.repeat(self.start[ids] - ends[:-1], sizes)]
+        full = np.diff(begins) > 0
+        data = np.delete(data, ends[begins[:-1][full]])
+        offsets = ends[begins] - np.concatenate([[0], np.cumsum(full)])
+        return pa.Array.from_buffers(pa.string(), len(full), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=1)
@@ -201,28 +219,39 @@ def _runs(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+def _with_nulls(array: pa.Array, missing: pa.Array) -> pa.Array:
+    return pc.if_else(missing, pa.scalar(None, array.type), array)
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
-           seed: int = 0, sharpness: float = 1.0) -> DataFrame:
+           seed: int = 0, sharpness: float = 1.0, decoded: bool = False) -> DataFrame:
     """Each row's id, text and ``pieces``, an array of piece ids drawn for its id.
 
     ``model`` is the path of a SentencePiece model on every executor.  A null text
     has null pieces; an empty one is a single space piece.  Rows with equal id and
-    text are cut alike; a null id is a key like any other.
+    text are cut alike; a null id is a key like any other.  ``decoded`` adds a column of
+    that name with the text that the pieces spell, as :func:`decode` does, in the same pass.
     """
     source = docs.select(F.col(id_col), F.col(text_col), F.xxhash64(F.lit(seed), F.col(id_col)).alias("_seed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model, sharpness)
-        for batch in batches:
-            texts, seeds = batch.column(1).to_pylist(), batch.column(2).to_numpy()
-            for first, end in _runs([t or "" for t in texts]):
-                part = texts[first:end]
-                found = lattice.sample([t or "" for t in part], seeds[first:end])
-                pieces = pa.array([None if t is None else p for t, p in zip(part, found)], pa.list_(pa.int32()))
-                cut = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([cut.column(0), cut.column(1), pieces], [id_col, text_col, "pieces"])
-
-    return source.mapInArrow(run, docs.select(id_col, text_col).schema.add("pieces", ArrayType(IntegerType())))
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
+            texts, seeds = [t or "" for t in rows.column(1).to_pylist()], rows.column(2).to_numpy()
+            for first, end in _runs(texts):
+                ids, begins = lattice.sample(texts[first:end], seeds[first:end])
+                cut = rows.slice(first, end - first)
+                missing = cut.column(1).is_null()
+                columns = [pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))]
+                if decoded:
+                    columns.append(lattice.spell(ids, begins))
+                yield pa.RecordBatch.from_arrays([cut.column(0), cut.column(1), *[_with_nulls(c, missing) for c in columns]], names)
+
+    schema = docs.select(id_col, text_col).schema.add("pieces", ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add("decoded", "string")
+    names = schema.names
+    return source.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFrame:
@@ -232,8 +261,10 @@ def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model, 1.0)
-        for batch in batches:
-            texts = [None if p is None else lattice.decode(p) for p in batch.column(place).to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
+            pieces = rows.column(place)
+            sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+            texts = lattice.spell(pc.list_flatten(pieces).to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
+            yield rows.append_column("decoded", _with_nulls(texts, pieces.is_null()))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

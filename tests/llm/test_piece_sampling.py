@@ -24,7 +24,8 @@ def test_draws_follow_the_weights_of_whole_paths():
     lattice = PieceLattice(PATH)
     every = dict(paths(lattice, " that"))
     draws = 20_000
-    found = Counter(tuple(x.tolist()) for x in lattice.sample(["that"] * draws, np.arange(draws)))
+    ids, begins = lattice.sample(["that"] * draws, np.arange(draws))
+    found = Counter(tuple(x.tolist()) for x in np.split(ids, begins[1:-1]))
     assert set(found) <= set(every)
     total = sum(every.values())
     for path, weight in every.items():
@@ -38,3 +39,11 @@ def test_round_trip_and_repeatability(docs):
     again = encode(docs.repartition(3), PATH, seed=2).collect()
     assert sorted(str(r.pieces) for r in got) == sorted(str(r.pieces) for r in again)
     assert encode(docs.limit(0), PATH).count() == 0
+
+
+def test_any_character_comes_back(spark):
+    """NUL, characters without a piece and a long run without spaces; decoded in the same pass, too."""
+    texts = ["a\0b", "\0", "\0" * 3 + " x", "\x7f\x80\u07ff\uffff", "𐀀 " * 5 + "𝔘é", "x" * 30_000, " ", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.decoded for r in encode(rows, PATH, decoded=True).orderBy("doc_id").collect()] == texts
+    assert [r.decoded for r in decode(encode(rows, PATH), PATH).orderBy("doc_id").collect()] == texts

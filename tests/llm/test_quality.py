@@ -32,5 +32,14 @@ def test_junk_goes_and_prose_stays(spark):
     assert {r.doc_id for r in score(rows).where("kept").collect()} == set(range(100))
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
+    junk = [" | ".join(prose(200, 200).split()), prose(200, 201).upper(), prose(200, 202).replace(" ", "$$$ ")]
+    for n in (20, 100, 200, 2000):
+        rows = [(i, prose(200, i) + ".", "en") for i in range(1000, 1000 + n)] + [(i, t, "en") for i, t in enumerate(junk)]
+        rows.append((9, prose(200, 9), None))
+        found = score(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert {r.doc_id for r in found.where("kept").collect()} == {9, *range(1000, 1000 + n)}
+
+
 def test_divergence_bounds():
     assert divergence(np.array([5, 0]), np.array([0, 2])) == 1 and divergence(np.array([1, 3]), np.array([2, 6])) == 0
