@@ -104,7 +104,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     once, and list the records as read back from there."""
     pages = warc.mark_revisits(_table(spark, root, "pages"), "page_id", "html")
     records = warc.read_archives(warc.write_archives(pages, work_dir(spark, "warc")), payload=False)
-    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+    return records.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"), "target_uri", "verified")
 
 

@@ -70,8 +70,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     the columns that are needed: they are sorted and written once.
     """
     rows = rows.drop("row_number", "shard", "slot")
-    tie = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
-    ranked = rank_rows(rows, [F.col(key).asc_nulls_first(), tie], "row_number")
+    # Packed into one column, the rows' own columns can't clash with those that number them.
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"))
+    ranked = rank_rows(packed, [F.col("_row")[key].asc_nulls_first(), F.xxhash64("_row")], "row_number")
     ranked = ranked.withColumn("row_number", F.col("row_number") - 1)
     order = Permutation(rows.count(), seed)
 
@@ -81,5 +82,6 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
             yield (batch.append_column("shard", pa.array((at % shards).astype(np.int32)))
                    .append_column("slot", pa.array(at // shards)))
 
-    return ranked.mapInArrow(place, StructType([*ranked.schema.fields, StructField("shard", IntegerType()),
-                                                StructField("slot", LongType())]))
+    placed = ranked.mapInArrow(place, StructType([*ranked.schema.fields, StructField("shard", IntegerType()),
+                                                  StructField("slot", LongType())]))
+    return placed.select("row_number", "_row.*", "shard", "slot")

@@ -42,13 +42,15 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
     ``min_bytes``, or null for that page itself and for payloads without equals."""
     digest = F.sha1(F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")))
     pages = pages.drop("refers_to")
+    names = [F.col(f"`{c}`") for c in pages.columns]
     size = F.coalesce(F.octet_length(payload_col), F.lit(0))
     groups = stage(pages.where(size >= min_bytes).groupBy(digest.alias("_digest"))
                    .agg(F.max(id_col).alias("_keep"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
                    .select("_digest", "_keep"), "equal-pages")
-    return (pages.withColumn("_digest", digest).join(groups, "_digest", "left")
-            .withColumn("refers_to", F.when(~F.col(id_col).eqNullSafe(F.col("_keep")), F.col("_keep")))
-            .drop("_digest", "_keep"))
+    # Packed into one column, the rows' own columns can't clash with those used here.
+    packed = pages.select(F.struct(*names).alias("_page"), F.col(id_col).alias("_id"), digest.alias("_digest"))
+    return packed.join(groups, "_digest", "left").select(
+        "_page.*", F.when(~F.col("_id").eqNullSafe(F.col("_keep")), F.col("_keep")).alias("refers_to"))
 
 
 def _record(date: str, record_id: str, uri: str | None, refers_to: str | None, payload: bytes) -> bytes:

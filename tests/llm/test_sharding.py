@@ -18,3 +18,9 @@ def test_shards_are_even_gapless_and_repeatable(docs):
     again = assign_shards(docs.drop("text").repartition(5), "doc_id", 4, seed=1).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
     assert assign_shards(docs.limit(0), "doc_id", 4).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    rows = spark.createDataFrame([(i, i * 10, str(i)) for i in range(50)], "id long, _part long, _pos string")
+    got = assign_shards(rows, "id", 4).collect()
+    assert all(r["_part"] == 10 * r["id"] and r["_pos"] == str(r["id"]) for r in got) and len(got) == 50

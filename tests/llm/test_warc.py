@@ -26,6 +26,15 @@ def test_pages_come_back_from_the_archives(spark, scratch):
     assert warc.read_archives(warc.write_archives(warc.mark_revisits(pages.limit(0), "page_id", "html"), f"file://{scratch}/none")).count() == 0
 
 
+def test_missing_ids_and_clashing_columns(spark, scratch):
+    pages = spark.createDataFrame([(None, "http://a/", "same", "x", "y"), (4, "http://b/", "same", "x", "y"), (None, None, None, None, None)],
+                                  "page_id long, url string, html string, _keep string, _digest string")
+    marked = warc.mark_revisits(pages, "page_id", "html")
+    assert marked.columns == [*pages.columns, "refers_to"] and marked.where("_keep = 'x' and _digest = 'y'").count() == 2
+    got = warc.read_archives(warc.write_archives(marked, f"file://{scratch}/warc")).collect()
+    assert sorted((r.record_id, r.record_type) for r in got) == [("4", "response"), ("none", "response"), ("none", "revisit")]
+
+
 def test_damage_is_noticed():
     record = warc._record("2020-01-01T00:00:00Z", "1", "http://a/", None, b"payload")
     assert warc.parse_record(record)["verified"]
