@@ -5,17 +5,17 @@ certain cases.  Broad generators also propose every span that looks like a numbe
 to reach or pay someone with, or like a mail address, written-out ones included;
 proposals may overlap.  Boosted trees judge them by format and context.
 
-The trees learn from the corpus itself.  In a bounded sample, certain phone numbers
-and mail addresses are rewritten without the sign that gives them away, as people
-write them too: these are the positive cases.  All other proposals are unlabelled, as
-some of them are personal.  On a part of the sample that the trees did not see, the
-chance that nine in ten positive cases reach tells how likely each unlabelled one is
-personal, and a threshold with the wanted precision follows for each generator.
+The trees learn from the whole corpus.  Certain phone numbers and mail addresses are
+rewritten without the sign that gives them away, as people write them too: these are
+the positive cases.  All other proposals are unlabelled, as some of them are personal.
+On the third of the documents that the trees did not see, the chance that nine in ten
+positive cases reach tells how likely each unlabelled one is personal, and a threshold
+with the wanted precision follows for each generator.  Cases stay spread over the
+cluster; only sums over all of them are collected.
 """
 
 from __future__ import annotations
 
-import random
 import re
 from collections.abc import Iterator
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.llm.boosting import BoostedTrees, precise_threshold
 from ledgerlens.llm.spans import SPANS, Span, span_array
+from ledgerlens.session import stage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds of spans that only the trees accept.
@@ -39,9 +40,10 @@ AT_DOMAIN = re.compile(r"(?:@| ?[\[(]at[\])] ?| at )[\w-]{1,63}(?:(?:\.| ?[\[(]d
 NAME = re.compile(r"[\w.%+-]{1,64}$")
 NUMBER = re.compile(r"(?<![0-9])[+(]{0,2}[0-9](?:[\x20()./-]{0,2}[0-9]){6,}")
 HINTS = re.compile(r"(?i)mail|contact|phone|tel|call|fax|mobile|card|visa|iban|account|address|\bip\b|host")
-#: Documents that the trees may learn from, cases of one document among them, and the
-#: share of accepted spans that must be right.
-SAMPLE_DOCS, DOC_CASES, PRECISION = 10_000, 20, 0.8
+#: Share of accepted spans that must be right.
+PRECISION = 0.8
+#: Upper ends of the bins of every feature.  All features count something, mostly little.
+EDGES = np.array([*range(16), 18, 21, 25, 30, 36, 43, 52, 62, 75, 90, 110, 150, 250, 500, 1000])
 
 
 def _octet(digits: str) -> bool:
@@ -125,61 +127,110 @@ def unmarked(text: str, span: Span) -> Iterator[tuple[str, list[float]]]:
                 yield other[0], features(changed, *other)
 
 
-def _threshold(chance: np.ndarray, known: np.ndarray, precision: float) -> float:
+def _threshold(chance: np.ndarray, known: np.ndarray, count: np.ndarray, precision: float) -> float:
     """Least chance at which to accept a proposal; above 1 if the trees can't tell
-    positive cases from the others."""
-    typical = float(np.quantile(chance[known], 0.1)) if known.any() else 0.0
+    positive cases from the others.  The chances are in ascending order."""
+    reached = np.cumsum(count[known])
+    typical = float(chance[known][np.searchsorted(reached, 0.1 * reached[-1])]) if known.any() else 0.0
     if typical < 0.5:
         return 2.0
     # Nine in ten positive cases have this chance; unlabelled ones that have it too count as personal.
     odds = lambda p: p / np.maximum(1 - p, 1e-9)
     personal = np.minimum(1, odds(chance[~known]) / odds(typical))
-    return min(typical, precise_threshold(chance[~known], personal, precision))
+    return min(typical, precise_threshold(chance[~known], personal, precision, count[~known]))
 
 
 def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(start < span[2] and span[1] < end for _, start, end in others)
 
 
-def train(docs: DataFrame, id_col: str, text_col: str, sample_docs: int = SAMPLE_DOCS,
-          precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]] | None:
-    """Trees and a threshold for each generator, or None if the sample has
-    under ten positive or unlabelled cases.  About ``sample_docs`` documents, chosen by
-    a hash of their ids, are read for it, and at most ``2 * DOC_CASES`` cases of each."""
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1_000_000)) < int(1_000_000 * share))
-    source = chosen.where(F.col(text_col).rlike("[0-9@]| at ")).select(F.xxhash64(id_col), text_col)
+def learning_cases(docs: DataFrame, id_col: str, text_col: str, trees: BoostedTrees) -> DataFrame:
+    """The cases of all documents: binned features ``bins``, ``kind`` of generator,
+    whether they are ``sure`` and ``held_out``, and how many ``n`` are equal in all that."""
+    source = docs.where(F.col(text_col).rlike("[0-9@]| at ")).select(
+        F.pmod(F.xxhash64(id_col), F.lit(3)) == 0, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            rows, values = [], []
+            for held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
                 sure = certain(text)
-                draw = random.Random(key)
-                other = [s for s in proposals(text) if not _overlaps(s, sure)]
-                known = [s for s in sure if s[0] in ("phone", "email")]
-                for span in draw.sample(known, min(DOC_CASES // 2, len(known))):
-                    rows += [(key, kind, True, values) for kind, values in unmarked(text, span)]
-                for span in draw.sample(other, min(DOC_CASES, len(other))):
-                    rows.append((key, span[0], False, features(text, *span)))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                (pa.int64(), pa.string(), pa.bool_(), pa.list_(pa.float64())))], ["key", "kind", "sure", "features"])
-
-    cases = source.mapInArrow(run, "key long, kind string, sure boolean, features array<double>").toPandas()
-    cases = cases.sort_values(["key", "kind"], kind="stable")
-    held_out = (cases["key"] % 3 == 0).to_numpy()
-    truth = cases["sure"].to_numpy(float)
-    if min(truth[~held_out].sum(), (1 - truth[~held_out]).sum()) < 10:
+                found = [(kind, True, v) for s in sure for kind, v in unmarked(text, s)]
+                found += [(s[0], False, features(text, *s)) for s in proposals(text) if not _overlaps(s, sure)]
+                rows += [(kind, known, held_out) for kind, known, _ in found]
+                values += [v for *_, v in found]
+            if rows:
+                bins = [b.tobytes() for b in trees.binned(np.array(values)).astype(np.uint8)]
+                yield pa.RecordBatch.from_arrays([pa.array(bins, pa.binary()), *map(pa.array, zip(*rows))],
+                                                 ["bins", "kind", "sure", "held_out"])
+
+    cases = source.mapInArrow(run, "bins binary, kind string, sure boolean, held_out boolean")
+    return cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _totals(cases: DataFrame, trees: BoostedTrees) -> np.ndarray:
+    """``trees.totals`` over all ``cases``."""
+    shape = (3, 2 ** trees.level, len(trees.edges), trees.bins)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            if len(batch):
+                truth, n = (batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in (1, 2))
+                sums += trees.totals(_bins(batch.column(0)), truth, n)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums.ravel()[cells])], ["cell", "total"])
+
+    found = (cases.select("bins", "sure", "n").mapInArrow(run, "cell long, total long")
+             .groupBy("cell").agg(F.sum("total").alias("total")).toPandas())
+    sums = np.zeros(shape, np.int64)
+    sums.ravel()[found["cell"].to_numpy(int)] = found["total"]
+    return sums
+
+
+def _chances(cases: DataFrame, trees: BoostedTrees) -> DataFrame:
+    """Number of ``cases`` by kind, label and chance."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                chance = pa.array(_rounded(trees.binned_chance(_bins(batch.column(0)))))
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], chance], ["kind", "sure", "n", "chance"])
+
+    return (cases.select("bins", "kind", "sure", "n").mapInArrow(run, "kind string, sure boolean, n long, chance double")
+            .groupBy("kind", "sure", "chance").agg(F.sum("n").alias("n")))
+
+
+def _rounded(chance: np.ndarray) -> np.ndarray:
+    """Few different values, so that a count of each stays small."""
+    return np.round(chance, 4)
+
+
+def train(docs: DataFrame, id_col: str, text_col: str,
+          precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]] | None:
+    """Trees and a threshold for each generator, learnt from all documents; None if
+    there are under ten positive or unlabelled cases."""
+    trees = BoostedTrees()
+    trees.edges = [EDGES] * len(features("", "number", 0, 0))
+    cases = stage(learning_cases(docs, id_col, text_col, trees), "contact-cases")
+    seen, unseen = cases.where("not held_out"), cases.where("held_out")
+    sure, other = seen.agg(*[F.coalesce(F.sum(F.when(F.col("sure") == known, F.col("n"))), F.lit(0)) for known in (True, False)]).first()
+    if min(sure, other) < 10:
         return None
-    x = np.array(cases["features"].tolist())
-    trees = BoostedTrees().fit(x[~held_out], truth[~held_out])
-    chance, kinds = trees.chance(x[held_out]), cases["kind"].to_numpy()[held_out]
-    known = truth[held_out] > 0
-    return trees, {k: _threshold(chance[kinds == k], known[kinds == k], precision) for k in KINDS[len(BASE_KINDS):]}
+    trees.learn(sure / (sure + other), lambda: _totals(seen, trees))
+    found = _chances(unseen, trees).toPandas().sort_values("chance")
+    limits = {}
+    for kind in KINDS[len(BASE_KINDS):]:
+        own = found[found["kind"] == kind]
+        limits[kind] = _threshold(own["chance"].to_numpy(float), own["sure"].to_numpy(bool), own["n"].to_numpy(float), precision)
+    return trees, limits
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       sample_docs: int = SAMPLE_DOCS, precision: float = PRECISION) -> DataFrame:
+                       precision: float = PRECISION) -> DataFrame:
     """Each row's id and ``spans``: an array of (kind, start, end) in characters, end
     exclusive, by kind as in ``KINDS``, then start.
 
@@ -188,7 +239,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     searched like any other.  Without enough cases to learn from, only certain
     spans are returned.
     """
-    model = train(docs, id_col, text_col, sample_docs, precision)
+    model = train(docs, id_col, text_col, precision)
     source = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +250,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 trees, thresholds = model
                 doubtful = [(i, s) for i, t in enumerate(texts) if t for s in proposals(t) if not _overlaps(s, found[i])]
                 if doubtful:
-                    chances = trees.chance(np.array([features(texts[i], *s) for i, s in doubtful]))
+                    chances = _rounded(trees.chance(np.array([features(texts[i], *s) for i, s in doubtful])))
                     for (i, span), chance in zip(doubtful, chances):
                         if chance >= thresholds[span[0]] and not _overlaps(span, found[i]):
                             found[i].append(span)

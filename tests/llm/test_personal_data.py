@@ -63,5 +63,22 @@ def test_plain_numbers_and_written_out_addresses_are_found(spark):
     assert right >= 0.8 * sum(map(len, found.values()))
 
 
+def test_trees_learn_from_every_document(spark):
+    """Texts made up for the test: few of many documents hold a phone number, and all of
+    these are needed to learn what one looks like without its plus sign."""
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    phone = lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"
+    rows = [(i, f"order {digits(12)} of today") for i in range(40_000)]
+    for i in range(0, 40_000, 2_500):
+        rows[i] = (i, f"call +1 {phone()} today")
+    plain = {i: phone() for i in range(7, 40_000, 5_000)}
+    for i, number in plain.items():
+        rows[i] = (i, f"call {number} today")
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), precision=0.5)
+    added = {r.doc_id: [rows[r.doc_id][1][s.start:s.end] for s in r.spans] for r in found.where("exists(spans, s -> s.kind = 'number')").collect()}
+    assert {i: [span.strip() for span in spans] for i, spans in added.items()} == {i: [number] for i, number in plain.items()}
+
+
 def test_odd_rows(docs):
     assert find_personal_data(docs).count() == docs.count() and find_personal_data(docs.limit(0)).count() == 0
