@@ -19,8 +19,10 @@ import pyarrow as pa
 
 from ledgerlens.llm.text_arrays import U64, chunks, constants, mix
 
-#: Most words whose tokens a worker remembers.
-REMEMBERED = 700_000
+#: Words whose tokens a worker remembers before it starts anew; each takes some 200 bytes.
+REMEMBERED = 250_000
+#: Bytes of text whose words are looked up together.  The arrays for it take up to 30 times as much.
+RUN = 1 << 20
 #: Lower-case Latin letters, as words have them once they are split.
 LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _SPACE = np.zeros(256, bool)
@@ -98,7 +100,7 @@ class WordTokenizer:
         """Runs of texts in order: the first one's index, the ids of the run (32-bit, one text
         after another) and where each text's ids begin (one entry more than texts).  A
         null text has none."""
-        for first, _, run in chunks(texts, 1 << 22):
+        for first, _, run in chunks(texts, RUN):
             yield first, *self._encode(run)
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

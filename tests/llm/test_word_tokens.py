@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -7,6 +8,8 @@ from tokenizers import Tokenizer
 from ledgerlens.llm import word_tokens
 from ledgerlens.llm.word_tokens import WordTokenizer
 
+from .conftest import prose
+
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -31,3 +34,16 @@ def test_random_characters(monkeypatch):
     monkeypatch.setattr(word_tokens, "REMEMBERED", 50)
     texts = ["".join(rng.choice("aAbZzéÉÿ×÷ß '.,!<|>1\n\u0301中") for _ in range(rng.randint(0, 60))) for _ in range(3000)]
     assert encoded(WordTokenizer(PATH), texts) == whole(texts)
+
+
+def test_many_texts_take_little_memory():
+    """Workers share their machine, so what they need must not grow with the texts of a batch."""
+    texts = [prose(2000, i) for i in range(20)] * 40
+    assert sum(map(len, texts)) > 8 << 20
+    tokenizer = WordTokenizer(PATH)
+    tracemalloc.start()
+    try:
+        assert sum(len(begins) - 1 for _, _, begins in tokenizer.encode(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
