@@ -9,10 +9,12 @@ Signatures and comparisons use all shingles, so short and repetitive lines are f
 like others.  Line texts are only moved for candidate pairs.
 
 Thousands of edited copies of one line share most bands though few are similar to
-each other.  Each band is therefore compared with its most frequent line only, as a rule
-the unedited one.  Two lines of the band that are similar to each other, but not both to
-that line, share some of what sets them apart from it; so all others are only
-compared if they share a shingle from their smallest hashes that the frequent line lacks.
+each other.  Each band is therefore compared with one line only, its centre: as a rule
+the unedited one, even where an edit took that line itself out of the band.  Two lines of
+the band that are similar to each other, but not both to the centre, share some of what
+sets them apart from it; so all others are only compared if they share a shingle from
+their smallest hashes that the centre lacks, and if short outlines of their shingle sets,
+which tell how much these differ at least, don't rule the pair out.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ SIMILARITY = 0.8
 #: Signature positions of each band: the columns and the diagonals of a grid of
 #: 4 x 5 positions.  Two bands share one position at most.
 BANDS = [[5 * row + (column + slant * row) % 5 for row in range(4)] for slant in (0, 1) for column in range(5)]
-#: Shingles of a line that its band's most frequent line lacks, by which it is compared again.
+#: Shingles of a line that its band's centre lacks, by which it is compared again.
 KEYS = 12
+#: Longs in the outline of a shingle set.
+OUTLINE = 16
 #: Shingles in a part of a long line, and those that one row takes on together.
-BLOCK, STEP = 512, 8
+BLOCK, STEP = 512, 16
 
 
 def _utf16(line: str) -> Column:
@@ -67,13 +71,12 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
     for step in (BLOCK, STEP):
         parts = parts.select("_h", "_b", starts(step).alias("_at")).select("_h", cut(step))
     # The last part may be shorter; its last shingle then counts several times.
-    values = parts.select("_h", *[_shingle(F.least(F.lit(i + 1), last)).bitwiseAND(F.lit(0x7FFFFFFF)).alias(f"_x{i}")
-                                  for i in range(STEP)])
-    # A product of two 31-bit numbers doesn't overflow, and its middle bits are well mixed.
-    mixed = lambda i, f: F.shiftright(F.col(f"_x{i}") * F.lit(f), 16).bitwiseAND(F.lit(0x7FFFFFFF))
-    factors = [int(c) & 0x7FFFFFFF | 1 for c in constants(20, 3)]
+    values = parts.select("_h", *[_shingle(F.least(F.lit(i + 1), last)).alias(f"_x{i}") for i in range(STEP)])
+    # Each minimum orders the shingles by other bits of their hashes, and flips some of these.
+    mixed = lambda i, j, flip: F.shiftleft(f"_x{i}", 2 * j).bitwiseXOR(F.lit(flip))
+    flips = constants(20, 3).view("int64").tolist()
     minima = values.groupBy("_h").agg(F.count(F.lit(1)).alias("_seen"), *[
-        F.min(F.least(*[mixed(i, f) for i in range(STEP)])).alias(f"_m{j}") for j, f in enumerate(factors)])
+        F.min(F.least(*[mixed(i, j, flip) for i in range(STEP)])).alias(f"_m{j}") for j, flip in enumerate(flips)])
     return minima.select("_h", "_seen", F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
                                          for n, band in enumerate(BANDS)]).alias("_bands"))
 
@@ -81,18 +84,20 @@ def signatures(docs: DataFrame, text_col: str) -> DataFrame:
 def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between similar different lines: hashes ``a`` and ``b``.
 
-    First, the lines of each band are compared with its most frequent one, so a group of
-    thousands gives thousands of links, not millions.  Lines that then share a key (see
-    the head of this module) but no component are compared with one line of each other
-    component that has the key, and then with all of them.
+    First, the lines of each band are compared with its centre, so a group of
+    thousands gives thousands of links, not millions.  Lines that are then in another
+    component than the most frequent line of a band are compared with that, too.  At last,
+    all lines are compared that share a key (see the head of this module) but no component.
     """
     signed = stage(signatures(docs, text_col), "line-signatures")
     bands = signed.select("_h", "_seen", F.explode("_bands").alias("_band"))
     # Most bands have one line; a count of each tells which rows are worth moving.
     often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
     bands = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_band", "_h", "_seen"), "line-bands")
-    first = stage(bands.groupBy("_band").agg(F.max(F.struct("_seen", "_h"))["_h"].alias("_other")), "frequent-lines")
-    pairs = stage(bands.join(first, "_band").where("_h != _other").select("_h", "_other").distinct(), "line-pairs")
+    top = stage(bands.groupBy("_band").agg(F.max(F.struct("_seen", "_h")).alias("_top")), "frequent-lines")
+    ranked = stage(bands.join(top, "_band").select("_band", "_h", "_top"), "ranked-lines")
+    within = lambda lines: lines.where("_h != _other").select("_h", "_other").distinct()
+    pairs = stage(within(ranked.join(_centres(ranked), "_top")), "line-pairs")
     wanted = bitmap_of(pairs.select(F.explode(F.array("_h", "_other")).alias("_h")), "_h")
     texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
                   .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
@@ -105,37 +110,58 @@ def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY
     often = bitmap_of(keyed.groupBy("_band").count().where("count > 1"), "_band")
     keyed = stage(may_contain(keyed, F.col("_band"), often).where("_maybe").select("_band", "_h"), "keyed-lines")
     tested, roots = _pairs(tested), stage(components(links), "line-components")
-    for every in (False, True):
-        pairs = stage(_pairs(_apart(keyed, roots, every)).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
+
+    root = lambda line: roots.select(F.col("id").alias(line), F.col("root").alias(line + "_root"))
+    near = (within(ranked.select("_h", F.col("_top._h").alias("_other"))).join(root("_h"), "_h", "left")
+            .join(root("_other"), "_other", "left").where("coalesce(_h_root, _h) != coalesce(_other_root, _other)"))
+    for last in (False, True):
+        found = _apart(texts, keyed, roots, similarity) if last else near
+        pairs = stage(_pairs(found).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
         more = stage(_compare(texts, pairs, lambda one, other: _alike(one, other, similarity)).where("_found")
                      .select(F.col("_h").alias("a"), F.col("_other").alias("b")), "similar-lines")
         tested, links = tested.unionByName(pairs), links.unionByName(more)
-        if not every and not more.isEmpty():
+        if not last and not more.isEmpty():
             roots = stage(components(links), "line-components")
     return links
 
 
-def _any_line() -> Column:
-    """One line of a group of rows; the band decides which, so it differs between bands."""
-    return F.min(F.col("_h").bitwiseXOR(F.col("_band"))).bitwiseXOR(F.first("_band"))
+def _centres(ranked: DataFrame) -> DataFrame:
+    """For the most frequent line ``_top`` of a band, the line ``_other`` with which all lines
+    of the band are compared: the most frequent one that shares any band with ``_top``."""
+    above = ranked.groupBy("_h").agg(F.max("_top")["_h"].alias("_other"))
+    tops = ranked.select("_top", F.col("_top._h").alias("_h")).distinct()
+    return stage(tops.join(above, "_h").select("_top", "_other"), "band-centres")
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.least("_h", "_other").alias("_h"), F.greatest("_h", "_other").alias("_other")).distinct()
 
 
-def _apart(bands: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
-    """Lines ``_h`` and ``_other`` that share a band but no component.  ``_other`` is
-    every line of another component, or one for each component and band."""
+def _apart(texts: DataFrame, bands: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Lines ``_h`` and ``_other`` that share a band but no component, and may be similar."""
     there = stage(bands.join(roots.withColumnRenamed("id", "_h"), "_h", "left")
                   .select("_band", "_h", F.coalesce("root", "_h").alias("_root")), "band-lines")
-    parts = stage(there.groupBy("_band", "_root").agg(F.count(F.lit(1)).alias("_n"), _any_line().alias("_other")), "band-components")
+    parts = there.groupBy("_band", "_root").agg(F.count(F.lit(1)).alias("_n"))
     # The lines of a band's largest component needn't ask: the others ask them.
-    mixed = stage(parts.groupBy("_band").agg(F.max_by("_root", F.struct("_n", "_root")).alias("_main"),
-                                             F.count(F.lit(1)).alias("_parts")).where("_parts > 1"), "open-bands")
-    asking = stage(there.join(mixed, "_band").where("_root != _main").select("_band", "_h", F.col("_root").alias("_own")), "asking-lines")
-    others = there.withColumnRenamed("_h", "_other") if every else parts
-    return asking.join(others.select("_band", "_other", "_root"), "_band").where("_own != _root")
+    mixed = parts.groupBy("_band").agg(F.max_by("_root", F.struct("_n", "_root")).alias("_main"),
+                                       F.count(F.lit(1)).alias("_parts")).where("_parts > 1")
+    there = stage(there.join(mixed, "_band").select("_band", "_h", "_root", "_main"), "open-lines")
+    there = stage(there.join(_outlines(texts.join(there, "_h", "left_semi")), "_h"), "outlined-lines")
+    asking = there.where("_root != _main").select("_band", *[F.col(c).alias(c + "_own") for c in ("_h", "_root", "_size", "_bits")])
+    differ = sum((F.bit_count(F.col("_bits")[i].bitwiseXOR(F.col("_bits_own")[i])) for i in range(OUTLINE)), F.lit(0))
+    sizes = F.col("_size") + F.col("_size_own")
+    # Sets with a share s of their union in common differ in (1 - s) / (1 + s) of their summed sizes.
+    may = (F.col("_root") != F.col("_root_own")) & ((1 + similarity) * differ <= (1 - similarity) * sizes + 1e-6)
+    return asking.join(there, "_band").where(may).select(F.col("_h_own").alias("_h"), F.col("_h").alias("_other"))
+
+
+def _outlines(texts: DataFrame) -> DataFrame:
+    """Number of shingles ``_size`` of each line, and ``_bits``: whether the number of those
+    that fall on a bit is odd.  Two sets differ in as many shingles as bits, or more."""
+    shingles = texts.select("_h", F.explode(_shingle_set(F.col("_line"))).alias("_x"))
+    bit = F.expr("shiftleft(1L, cast(shiftright(_x, 8) & 63 as int))")
+    bits = [F.coalesce(F.bit_xor(F.when(F.pmod("_x", F.lit(OUTLINE)) == i, bit)), F.lit(0).cast("long")) for i in range(OUTLINE)]
+    return shingles.groupBy("_h").agg(F.count(F.lit(1)).alias("_size"), F.array(*bits).alias("_bits"))
 
 
 def _compare(texts: DataFrame, pairs: DataFrame, rule: Callable[[Column, Column], Column]) -> DataFrame:

@@ -1,5 +1,8 @@
+import random
+
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import line_dedup
 from ledgerlens.llm.line_dedup import SHINGLE, dedup_lines, similar_lines
 
 from .conftest import prose
@@ -72,6 +75,25 @@ def test_pairs_among_lines_of_one_template_are_linked(spark):
     assert all(b in part.get(a, ()) for a, b in pairs)
 
 
+def test_comparisons_grow_with_the_lines_not_their_pairs(spark, monkeypatch):
+    """Made-up copies of one line with edits from a small stock: they share edits, but hardly any two are similar."""
+    words, rng = prose(160, 1).split(), random.Random(1)
+    copies = [" ".join(f"edit{i}" if i in spots else word for i, word in enumerate(words))
+              for spots in (set(rng.sample(range(0, 160, 4), 16)) for _ in range(200))]
+    assert max(jaccard(a, b) for a in copies[:40] for b in [*copies[40:80], " ".join(words)]) < 0.8
+    twin = copies[0] + "+"
+    compared, compare = [], line_dedup._compare
+
+    def counting(texts, pairs, rule):
+        compared.append(pairs.count())
+        return compare(texts, pairs, rule)
+
+    monkeypatch.setattr(line_dedup, "_compare", counting)
+    part = linked(spark, [*copies, twin, *[" ".join(words)] * 3])
+    assert twin in part[copies[0]]
+    assert sum(compared) < 10 * len(copies)
+
+
 def test_odd_rows_keep_their_columns(docs):
     got = dedup_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
