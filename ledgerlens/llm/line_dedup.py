@@ -61,35 +61,39 @@ def _comparable(line: Column) -> Column:
 
 
 def signatures(docs: DataFrame, text_col: str) -> DataFrame:
-    """Band keys of every distinct line: ``_h``, the array ``_bands`` and ``_seen``, which
-    grows with how often the line occurs."""
+    """Band keys of every distinct line: ``_h``, the array ``_bands``, ``_seen``, which grows
+    with how often the line occurs, and ``_once``: whether it occurs only once."""
     last = (F.octet_length("_b") / 2 - (SHINGLE - 1)).cast("int")
     starts = lambda step: F.explode(F.sequence(F.lit(1), last, F.lit(step)))
     cut = lambda count: F.substring(F.col("_b"), 2 * F.col("_at") - 1, F.lit(2 * (count + SHINGLE - 1))).alias("_b")
     # Long lines are cut twice, as each row that unfolds from a line copies it.
-    parts = _lines(docs, text_col).select("_h", _utf16("_line").alias("_b"))
+    parts = _lines(docs, text_col).select("_h", _utf16("_line").alias("_b"), F.lit(True).alias("_first"))
     for step in (BLOCK, STEP):
-        parts = parts.select("_h", "_b", starts(step).alias("_at")).select("_h", cut(step))
+        parts = parts.select("_h", "_b", "_first", starts(step).alias("_at")).select(
+            "_h", cut(step), (F.col("_first") & (F.col("_at") == 1)).alias("_first"))
     # The last part may be shorter; its last shingle then counts several times.
-    values = parts.select("_h", *[_shingle(F.least(F.lit(i + 1), last)).alias(f"_x{i}") for i in range(STEP)])
+    values = parts.select("_h", "_first", *[_shingle(F.least(F.lit(i + 1), last)).alias(f"_x{i}") for i in range(STEP)])
     # Each minimum orders the shingles by other bits of their hashes, and flips some of these.
     mixed = lambda i, j, flip: F.shiftleft(f"_x{i}", 2 * j).bitwiseXOR(F.lit(flip))
     flips = constants(20, 3).view("int64").tolist()
-    minima = values.groupBy("_h").agg(F.count(F.lit(1)).alias("_seen"), *[
+    minima = values.groupBy("_h").agg(F.count(F.lit(1)).alias("_seen"), F.count_if("_first").alias("_firsts"), *[
         F.min(F.least(*[mixed(i, j, flip) for i in range(STEP)])).alias(f"_m{j}") for j, flip in enumerate(flips)])
-    return minima.select("_h", "_seen", F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
+    return minima.select("_h", "_seen", (F.col("_firsts") == 1).alias("_once"), F.array(*[F.xxhash64(F.lit(n), *[f"_m{j}" for j in band])
                                          for n, band in enumerate(BANDS)]).alias("_bands"))
 
 
-def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between similar different lines: hashes ``a`` and ``b``.
+def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY,
+                  signed: DataFrame | None = None) -> DataFrame:
+    """Links between similar different lines: hashes ``a`` and ``b``.  ``signed`` holds the
+    stored ``signatures`` of ``docs``, if there are any yet.
 
     First, the lines of each band are compared with its centre, so a group of
     thousands gives thousands of links, not millions.  Lines that are then in another
     component than the most frequent line of a band are compared with that, too.  At last,
     all lines are compared that share a key (see the head of this module) but no component.
     """
-    signed = stage(signatures(docs, text_col), "line-signatures")
+    if signed is None:
+        signed = stage(signatures(docs, text_col), "line-signatures")
     bands = signed.select("_h", "_seen", F.explode("_bands").alias("_band"))
     # Most bands have one line; a count of each tells which rows are worth moving.
     often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
@@ -102,7 +106,7 @@ def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY
     texts = stage(may_contain(_lines(docs, text_col), F.col("_h"), wanted).where("_maybe")
                   .groupBy("_h").agg(F.first("_line").alias("_line")), "candidate-lines")
 
-    apart = lambda one, other: F.slice(F.array_sort(F.array_except(one, other)), 1, KEYS)
+    apart = lambda one, other: F.slice(F.sort_array(F.array_except(one, other)), 1, KEYS)
     tested = stage(_compare(texts, pairs, lambda one, other: F.struct(
         _alike(one, other, similarity).alias("alike"), apart(one, other).alias("keys"))), "compared-lines")
     links = tested.where("_found.alike").select(F.col("_h").alias("a"), F.col("_other").alias("b"))
@@ -117,8 +121,8 @@ def similar_lines(docs: DataFrame, text_col: str, similarity: float = SIMILARITY
     for last in (False, True):
         found = _apart(texts, keyed, roots, similarity) if last else near
         pairs = stage(_pairs(found).join(tested, ["_h", "_other"], "left_anti"), "line-pairs")
-        more = stage(_compare(texts, pairs, lambda one, other: _alike(one, other, similarity)).where("_found")
-                     .select(F.col("_h").alias("a"), F.col("_other").alias("b")), "similar-lines")
+        found = stage(_compare(texts, pairs, lambda one, other: _alike(one, other, similarity)), "similar-lines")
+        more = found.where("_found").select(F.col("_h").alias("a"), F.col("_other").alias("b"))
         tested, links = tested.unionByName(pairs), links.unionByName(more)
         if not last and not more.isEmpty():
             roots = stage(components(links), "line-components")
@@ -168,21 +172,21 @@ def _compare(texts: DataFrame, pairs: DataFrame, rule: Callable[[Column, Column]
     """The pairs with ``_found``: what ``rule`` says of their full shingle sets."""
     both = (pairs.join(texts, "_h")
             .join(texts.select(F.col("_h").alias("_other"), F.col("_line").alias("_text")), "_other"))
-    # Bound as elements of an array, each set is built once, not at every use.
-    sets = F.transform(F.array("_line", "_text"), _shingle_set)
-    return both.select("_h", "_other", F.transform(F.array(sets), lambda s: rule(s[0], s[1]))[0].alias("_found"))
+    # As columns of their own, the sets are built once, and compared by compiled code.
+    sets = both.select("_h", "_other", _shingle_set(F.col("_line")).alias("_one"), _shingle_set(F.col("_text")).alias("_two"))
+    return sets.select("_h", "_other", rule(F.col("_one"), F.col("_two")).alias("_found"))
 
 
 def _shingle_set(line: Column) -> Column:
     """Hashes of the different shingles of ``line``, counted in whole characters."""
-    places = F.sequence(F.lit(1), F.greatest(F.length(line) - (SHINGLE - 1), F.lit(1)))
-    hashes = lambda b: F.transform(places, lambda i: F.xxhash64(F.substring(b, 4 * i - 3, F.lit(4 * SHINGLE))))
+    places = F.sequence(F.lit(1), F.greatest(4 * (F.length(line) - SHINGLE) + 1, F.lit(1)), F.lit(4))
+    hashes = lambda b: F.transform(places, lambda at: F.xxhash64(F.substring(b, at, F.lit(4 * SHINGLE))))
     return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def _alike(one: Column, other: Column, similarity: float) -> Column:
-    return F.exists(F.array(F.size(F.array_intersect(one, other))),
-                    lambda common: common >= similarity * (F.size(one) + F.size(other) - common))
+    common = F.size(F.array_intersect(one, other))
+    return common >= similarity * (F.size(one) + F.size(other) - common)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,23 +204,28 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Packed into one column, the rows' own columns can't clash with those used here.
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     packed = docs.select(F.struct(*quoted).alias("_doc"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), row.alias("_row"))
-    links = stage(components(similar_lines(packed, "_text", similarity)), "line-groups")
-    found = _lines(packed, "_text", F.col("_id"), F.col("_row")).drop("_line")
+    signed = stage(signatures(packed, "_text"), "line-signatures")
+    links = stage(components(similar_lines(packed, "_text", similarity, signed)), "line-groups")
+    # Most lines occur once and have no similar one.  They stay, so only the others are moved.
+    shared = bitmap_of(signed.where("not _once").select("_h").unionByName(links.select(F.col("id").alias("_h"))), "_h")
+    found = stage(may_contain(_lines(packed, "_text", F.col("_id"), F.col("_row")), F.col("_h"), shared)
+                  .where("_maybe").select("_h", "_id", "_row", "_pos"), "shared-lines")
     group = F.coalesce("root", "_h")
     kept = (found.join(links.withColumnRenamed("id", "_h"), "_h", "left")
-            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "_row", "_pos")).alias("_keep"))
-            .groupBy("_keep._row").agg(F.sort_array(F.collect_list("_keep._pos")).alias("_kept")))
-    kept = stage(kept, "kept-lines")
+            .groupBy(group.alias("_group")).agg(F.min(F.struct("_id", "_row", "_pos")).alias("_keep")))
+    places = (found.select("_row", "_pos", F.lit(None).cast("int").alias("_stays"))
+              .unionByName(kept.select("_keep._row", "_keep._pos", F.col("_keep._pos").alias("_stays"))))
+    lost = F.array_except(F.collect_set("_pos"), F.collect_set("_stays"))
+    lost = stage(places.groupBy("_row").agg(F.sort_array(lost).alias("_lost")).where("size(_lost) > 0"), "lost-lines")
     # Texts that lose no line stay where they are.
-    lines = found.groupBy("_row", "_id").agg(F.count_distinct("_pos").alias("_all")).drop("_id")
-    losing = lines.join(kept, "_row", "left").where("_all > coalesce(size(_kept), 0)")
-    marked = may_contain(packed, F.col("_row"), bitmap_of(losing, "_row"), name="_loses")
+    marked = may_contain(packed, F.col("_row"), bitmap_of(lost, "_row"), name="_loses")
     whole = marked.where("not _loses").select("_doc.*", F.lit(0).alias("lines_removed"))
-    before = F.expr("""flatten(transform(_kept, (p, j) -> concat(
-        array_repeat(false, p - if(j = 0, 0, _kept[j - 1] + 1)), array(true))))""")
-    joined = (marked.where("_loses").join(kept, "_row", "left")
-              .withColumn("_flags", before).withColumn("_lines", F.split("_text", "\n")))
-    left = F.filter("_lines", lambda line, i: ~_comparable(line) | F.coalesce(F.get("_flags", i), F.lit(False)))
+    stays = F.expr("""flatten(transform(_lost, (p, j) -> concat(
+        array_repeat(true, p - if(j = 0, 0, _lost[j - 1] + 1)), array(false))))""")
+    joined = marked.where("_loses").join(lost, "_row", "left").withColumn("_lines", F.split("_text", "\n"))
+    # Bound as the element of an array, the flags are made once, not for every line.
+    left = F.transform(F.array(stays), lambda flags: F.filter(
+        "_lines", lambda line, i: F.coalesce(F.get(flags, i), F.lit(True))))[0]
     cut = joined.withColumn("_left", left).select(
         *[F.array_join("_left", "\n").alias(c) if c == text_col else F.col("_doc")[c].alias(c) for c in names],
         F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).alias("lines_removed"))

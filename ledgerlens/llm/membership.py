@@ -15,10 +15,16 @@ BITS = 1 << 26
 
 
 def bitmap_of(keys: DataFrame, key: str, bits: int = BITS) -> DataFrame:
-    """The set of values of the long column ``key``: at most bits / 32768 rows of 4 KB."""
+    """The set of values of the long column ``key``: at most bits / 32768 rows of 4 KB.
+
+    The bits are kept as longs: a row's binary value is copied whole at every look, an
+    element of its array is not.
+    """
     bit = F.pmod(F.col(key), F.lit(bits))
-    return (keys.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(bit).alias("_block"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")))
+    blocks = (keys.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(bit).alias("_block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")))
+    words = F.expr("transform(sequence(1, 4089, 8), at -> cast(conv(hex(substring(_bits, at, 8)), 16, -10) as long))")
+    return blocks.select("_block", words.alias("_bits"))
 
 
 def may_contain(rows: DataFrame, key: Column, bitmap: DataFrame, bits: int = BITS,
@@ -26,8 +32,9 @@ def may_contain(rows: DataFrame, key: Column, bitmap: DataFrame, bits: int = BIT
     """Every row, with boolean ``name``: false only if its key is surely not in the set."""
     bit = F.pmod(key, F.lit(bits))
     at = F.bitmap_bit_position(bit)
-    byte = F.expr("cast(conv(hex(substring(_bits, cast(_at div 8 as int) + 1, 1)), 16, 10) as int)")
+    # The first byte of a long is its highest, the first bit of a byte its lowest.
+    word, place = F.expr("get(_bits, cast(shiftright(_at, 6) as int))"), F.expr("cast((_at & 63) ^ 56 as int)")
     marked = (rows.withColumns({"_block": F.bitmap_bucket_number(bit), "_at": at})
               .join(F.broadcast(bitmap), "_block", "left"))
-    hit = F.coalesce(F.getbit(byte, F.pmod("_at", F.lit(8)).cast("int")) == 1, F.lit(False))
+    hit = F.coalesce(F.getbit(word, place) == 1, F.lit(False))
     return marked.withColumn(name, hit).drop("_block", "_at", "_bits")

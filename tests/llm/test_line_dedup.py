@@ -94,6 +94,25 @@ def test_comparisons_grow_with_the_lines_not_their_pairs(spark, monkeypatch):
     assert sum(compared) < 10 * len(copies)
 
 
+def test_lines_without_a_like_are_not_moved(spark, monkeypatch):
+    """Only lines that occur again or have a similar one take part in choosing those that stay."""
+    line, long = prose(40, 1), prose(400, 2)
+    rows = [(i, "\n".join(prose(60, 100 * i + n) for n in range(2, 12))) for i in range(1, 11)]
+    rows += [(11, line), (12, f"{line}\n{long}"), (13, line[:100] + "#" + line[101:])]
+    moved, stage = [], line_dedup.stage
+
+    def counting(df, name):
+        stored = stage(df, name)
+        if name == "shared-lines":
+            moved.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "stage", counting)
+    got = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (text, 0) for i, text in rows[:11]} | {12: (long, 1), 13: ("", 1)}
+    assert moved == [3]
+
+
 def test_odd_rows_keep_their_columns(docs):
     got = dedup_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
