@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import refine
 from ledgerlens.plans import folder_jobs
-from ledgerlens.sources.files import scan_keyed_json
+from ledgerlens.sources.files import scan_csv, scan_keyed_json
 from ledgerlens.sources.sinks import sink_archive, sink_csv
 
 RECORD = '{"time": %d, "vin": [{"txid": "n/a", "vout": -1}], "vout": [{"addresses": ["A"], "value": 5.46e-06}]}'
@@ -86,6 +86,19 @@ def test_graph_from_parts_keeps_repeats_and_spaces(spark, scratch):
     assert spark.read.text(f"{scratch}/out/edges").count() == 9
 
 
+def test_graph_from_parts_sums_turnover_once(spark, scratch):
+    """The result comes from the stored vertices, not from the parts again; edges without an
+    address or value count as before."""
+    write(f"{scratch}/in/part0", 'a,,1\n"",a,2\n,,\n')
+    write(f"{scratch}/in/part1", "")
+    got = folder_jobs.graph_from_edge_parts(spark, f"{scratch}/in", f"{scratch}/out")
+    assert not [f for f in got.inputFiles() if f"{scratch}/in/" in f]
+    want = {("a", "a", Decimal(3)), (None, None, Decimal(3))}
+    assert {tuple(r) for r in got.collect()} == want
+    assert {tuple(r) for r in folder_jobs.graph_from_edge_parts(spark, f"{scratch}/in").collect()} == want
+    assert {tuple(r) for r in scan_csv(spark, f"{scratch}/out/vertices", "vertices").collect()} == want
+
+
 def test_reports_from_csv(spark, scratch):
     write(f"{scratch}/in/received_value", "b,2\na,2.0\nc,5.46E-6\n")
     write(f"{scratch}/in/receipt_count", "a,9\nb,10\nc,1\n")
