stream_transfers: read and move less to keep transfers current

Symptom: stream_transfers worked out the ledger of the legacy shards anew for each table it wrote, logged receipts that nothing read, and joined every stored transfer with the log of touched transactions before it returned them.
Evidence: On 0.09 GB of tables it read 1,878,617 rows, shuffled 393 MB in 37 exchanges and took 321 seconds of JVM CPU a GB; the last join alone shuffled 55 MB, the receipts 45 MB.
Fix: The shard ledger is stored once and used by all that need it. Transfers of the newest load are always current, so only those of older loads are joined. Receipts are logged only if the caller gives the state folder, where another job may go on.
Effect: at 1 GB of input CPU 600 -> 477 s, shuffle 4.07 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 371 -> 236 MB; at 6 GB of input CPU 1679 -> 1298 s, shuffle 24.61 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 16.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 377 -> 268 MB; with hot keys, at 1 GB of input CPU 575 -> 509 s, shuffle 4.07 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 371 -> 236 MB.

@@ -42,9 +42,13 @@ def stream_ingest_blocks(spark: SparkSession, root: str, state: str | None = Non
 
 
 def _ledger(spark: SparkSession, root: str, state: str | None, name: str,
-            max_files_per_trigger: int | None, compact_every: int | None = None) -> LedgerLog:
+            max_files_per_trigger: int | None, compact_every: int | None = None,
+            receipts: bool = True) -> LedgerLog:
+    """The ledger after all files present.  Without ``receipts`` their changes are only logged
+    if ``state`` is given, as other jobs may go on from there."""
+    log_receipts = receipts or bool(state)
     state = state or work_dir(spark, name)
-    log = LedgerLog(spark, f"{state}/ledger")
+    log = LedgerLog(spark, f"{state}/ledger", track_receipts=log_receipts)
     stream = table_stream(spark, root, "transactions", max_files_per_trigger=max_files_per_trigger)
     ledger_stream.start_ledger_stream(stream, log, inputs.refined_shards(spark, root),
                                       f"{state}/checkpoint",
@@ -57,7 +61,7 @@ def stream_transfers(spark: SparkSession, root: str, state: str | None = None,
         compact_every: int | None = None) -> DataFrame:
     """Transfers kept current while transaction files stream in."""
     return _ledger(spark, root, state, "stream_transfers", max_files_per_trigger,
-                   compact_every).transfers()
+                   compact_every, receipts=False).transfers()
 
 
 def stream_minute_counts(spark: SparkSession, root: str, state: str | None = None,

@@ -97,6 +97,17 @@ def test_stream_jobs_on_a_root(spark, root):
     assert flows.TRANSFER_COLUMNS == stream_jobs.stream_transfers(spark, root).columns
 
 
+def test_receipts_are_logged_where_other_jobs_may_go_on(spark, root, scratch, monkeypatch):
+    from ledgerlens.plans import stream_jobs
+    monkeypatch.setattr(stream_jobs, "work_dir", lambda spark, name: f"{scratch}/own")
+    alone = rows_of(stream_jobs.stream_transfers(spark, root))
+    assert os.path.exists(f"{scratch}/own/ledger/transfers_log")
+    assert not os.path.exists(f"{scratch}/own/ledger/receipt_delta_log")
+    assert rows_of(stream_jobs.stream_transfers(spark, root, f"{scratch}/shared")) == alone
+    counts = stream_jobs.stream_minute_counts(spark, root, f"{scratch}/shared")
+    assert rows_of(counts) == rows_of(stats.minute_count(inputs.receipts(spark, root)))
+
+
 def test_block_intervals_stream_one_file_at_a_time(spark, scratch):
     """Made-up blocks arriving out of order across days, with a failed
     capture and a day left empty; every file is one micro-batch."""
