@@ -180,7 +180,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Most bands have one node; a count of each tells which rows are worth moving.
     sizes = nodes.select("_node", "_n")
     often = bitmap_of(bands.groupBy("_band").count().where("count > 1"), "_band")
-    held = stage(may_contain(bands.distinct(), F.col("_band"), often).where("_maybe").select("_band", "_node"), "band-nodes")
+    held = stage(may_contain(bands, F.col("_band"), often).where("_maybe").select("_band", "_node").distinct(), "band-nodes")
     crowd = stage(held.groupBy("_band").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1"), "band-sizes")
     meeting = stage(held.join(crowd, "_band").groupBy("_node").agg(F.sum("_size").alias("_met")), "meetings")
     middle = stage(held.join(meeting, "_node").groupBy("_band").agg(
