@@ -10,7 +10,8 @@ a member with Jaccard similarity t shares at least t times the query's size.
   similar pairs much less.
 * First pass: every node queries one node that it shares bands with: the one among
   those in the middle of its bands, where most copies meet.  That joins most copies
-  in as many queries as there are nodes, however large their group is.
+  in as many queries as there are nodes, however large their group is.  Nodes that
+  share too few bands with it to be likely copies leave it to the second pass.
 * Second pass: nodes that met at the same middle form groups of about 128.  Where a
   band still holds nodes of different components, its nodes query all its groups,
   so no link between components is lost.
@@ -186,12 +187,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     middle = stage(held.join(meeting, "_node").groupBy("_band").agg(
         F.max_by("_node", F.struct("_met", "_node")).alias("_middle")), "band-middles")
     votes = held.join(middle, "_band").where("_node != _middle").groupBy("_node", "_middle").agg(F.count(F.lit(1)).alias("_votes"))
-    best = votes.groupBy("_node").agg(F.max_by("_middle", F.struct("_votes", "_middle")).alias("_group"))
+    best = votes.groupBy("_node").agg(F.max_by("_middle", F.struct("_votes", "_middle")).alias("_group"), F.max("_votes").alias("_votes"))
     queries = stage(best.join(sizes, "_node").withColumn("_root", F.col("_node")), "first-queries")
     sets = stage(_sets(docs, id_col, text_col, k, meeting.join(nodes, "_node").select("_row")), "shingle-sets")
-    alone = queries.select(F.col("_group").alias("_node")).distinct().join(sizes, "_node").select(
+    # Half the bands that a pair at the threshold shares on average; few similar pairs share less.
+    likely = queries.where(F.col("_votes") >= BANDS * (percent / 100) ** ROWS / 2)
+    alone = likely.select(F.col("_group").alias("_node")).distinct().join(sizes, "_node").select(
         F.col("_node").alias("_group"), "_node", "_n", F.col("_node").alias("_root"))
-    links = stage(open_groups(alone, queries, sets, percent), "similar-links")
+    links = stage(open_groups(alone, likely, sets, percent), "similar-links")
 
     links = links.unionByName(_links_between(held, meeting.join(sizes, "_node"), queries, components(links), sets, percent))
     roots = components(links).withColumnRenamed("id", "_node")

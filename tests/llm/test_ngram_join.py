@@ -1,5 +1,6 @@
 import re
 
+from ledgerlens.llm import ngram_join
 from ledgerlens.llm.ngram_join import similar_documents
 
 from .conftest import prose
@@ -42,3 +43,21 @@ def test_chains_near_the_threshold(spark):
             at = 10 * step
             words[at:at + 1 + seed % 6] = [f"new{seed}{step}{k}" for k in range(1 + seed % 6)]
     assert order(similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == order(brute_force(rows))
+
+
+def test_only_likely_copies_meet_first(spark, monkeypatch):
+    """Copies meet in the first pass, texts that only share a passage wait for the second."""
+    rows = []
+    for seed in range(20):
+        words = prose(100, seed).split()
+        rows += [(3 * seed, " ".join(words)), (3 * seed + 1, " ".join([*words[:50], "new", *words[51:]])),
+                 (3 * seed + 2, " ".join(words[:70]) + " " + prose(30, seed + 100))]
+    passes, compare = [], ngram_join.open_groups
+
+    def watched(members, queries, sets, percent):
+        passes.append(queries.count())
+        return compare(members, queries, sets, percent)
+
+    monkeypatch.setattr(ngram_join, "open_groups", watched)
+    assert order(similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == order(brute_force(rows))
+    assert passes[0] < 30
