@@ -16,7 +16,8 @@ a member with Jaccard similarity t shares at least t times the query's size.
   band still holds nodes of different components, its nodes query all its groups,
   so no link between components is lost.
 
-Sets are only rebuilt and moved for nodes with candidates.
+Sets are only rebuilt and moved for nodes with candidates.  They are stored by node, as
+both passes look them up by node.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from ledgerlens.operators.components import components
 from ledgerlens.llm.membership import bitmap_of, may_contain
 from ledgerlens.llm.text_arrays import U64, chunks, constants, mix, shingle_sets, words
-from ledgerlens.session import stage
+from ledgerlens.session import BucketedStage, stage
 
 BANDS, ROWS = 26, 4
 #: Nodes in a group, and least shingles of queries that one task takes on together.
@@ -189,15 +190,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     votes = held.join(middle, "_band").where("_node != _middle").groupBy("_node", "_middle").agg(F.count(F.lit(1)).alias("_votes"))
     best = votes.groupBy("_node").agg(F.max_by("_middle", F.struct("_votes", "_middle")).alias("_group"), F.max("_votes").alias("_votes"))
     queries = stage(best.join(sizes, "_node").withColumn("_root", F.col("_node")), "first-queries")
-    sets = stage(_sets(docs, id_col, text_col, k, meeting.join(nodes, "_node").select("_row")), "shingle-sets")
+    sets = _sets(docs, id_col, text_col, k, meeting.join(nodes, "_node").select("_row"))
     # Half the bands that a pair at the threshold shares on average; few similar pairs share less.
     likely = queries.where(F.col("_votes") >= BANDS * (percent / 100) ** ROWS / 2)
     alone = likely.select(F.col("_group").alias("_node")).distinct().join(sizes, "_node").select(
         F.col("_node").alias("_group"), "_node", "_n", F.col("_node").alias("_root"))
-    links = stage(open_groups(alone, likely, sets, percent), "similar-links")
-
-    links = links.unionByName(_links_between(held, meeting.join(sizes, "_node"), queries, components(links), sets, percent))
-    roots = components(links).withColumnRenamed("id", "_node")
+    with BucketedStage(sets.repartition("_node"), "shingle_sets", "_node") as stored:
+        links = stage(open_groups(alone, likely, stored, percent), "similar-links")
+        links = links.unionByName(_links_between(held, meeting.join(sizes, "_node"), queries, components(links), stored, percent))
+        roots = components(links).withColumnRenamed("id", "_node")
     joined = nodes.select("_node", "_least").join(roots, "_node").groupBy("root").agg(F.min("_least").alias("_all"))
     lowest = stage(nodes.join(roots, "_node", "left").join(joined, "root", "left")
                    .select("_node", F.coalesce("_all", "_least").alias("_lowest")), "component-ids")

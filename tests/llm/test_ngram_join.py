@@ -45,8 +45,9 @@ def test_chains_near_the_threshold(spark):
     assert order(similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == order(brute_force(rows))
 
 
-def test_only_likely_copies_meet_first(spark, monkeypatch):
-    """Copies meet in the first pass, texts that only share a passage wait for the second."""
+def test_sets_move_little(spark, monkeypatch):
+    """Copies meet in the first pass, texts that only share a passage wait for the second; neither
+    pass shuffles the stored sets to look them up."""
     rows = []
     for seed in range(20):
         words = prose(100, seed).split()
@@ -55,9 +56,11 @@ def test_only_likely_copies_meet_first(spark, monkeypatch):
     passes, compare = [], ngram_join.open_groups
 
     def watched(members, queries, sets, percent):
-        passes.append(queries.count())
+        found = spark.range(9).withColumnRenamed("id", "_node").hint("merge").join(sets, "_node")
+        passes.append((queries.count(), found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")))
         return compare(members, queries, sets, percent)
 
     monkeypatch.setattr(ngram_join, "open_groups", watched)
     assert order(similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == order(brute_force(rows))
-    assert passes[0] < 30
+    assert passes[0][0] < 30 and [exchanges for _, exchanges in passes] == [1, 1]
+    assert not [t for t in spark.catalog.listTables() if "shingle_sets" in t.name]
